@@ -181,3 +181,52 @@ def processed_consistency(processed: DataFrame, rel: float = 1e-9) -> DataFrame:
         "id", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_b")
     )
     return bad.select("id", "_b.column", "_b.stored", "_b.expected")
+
+
+# Reference SQL over a view named ``raw_products``, written for DuckDB.
+_GRADE_SQL = """coalesce(
+    CASE WHEN nutriscore_grade IN ('a','b','c','d','e') THEN nutriscore_grade END,
+    CASE WHEN nutrition_grade_fr IN ('a','b','c','d','e') THEN nutrition_grade_fr END)"""
+
+_POINTS_SQL = """CASE nutriscore WHEN 'a' THEN 5 WHEN 'b' THEN 4 WHEN 'c' THEN 3
+    WHEN 'd' THEN 2 WHEN 'e' THEN 1 ELSE 0 END"""
+
+PRODUCT_HEALTH_SCORES_SQL = f"""
+WITH g AS (
+  SELECT id, {_GRADE_SQL} AS nutriscore,
+         CAST(coalesce(len(additives_tags), 0) AS INTEGER) AS additives_count
+  FROM raw_products WHERE product_name IS NOT NULL)
+SELECT id, nutriscore, additives_count,
+       CAST(greatest({_POINTS_SQL} * 10 - least(additives_count, 20), 0) AS DOUBLE) / 10 AS health_score,
+       (additives_count > 3 OR coalesce(nutriscore IN ('d', 'e'), false)) AS is_ultra_processed
+FROM g
+"""
+
+HEALTH_SCORE_LEGACY_SQL = f"""
+WITH g AS (
+  SELECT id, {_GRADE_SQL} AS nutriscore,
+         CAST(coalesce(len(additives_tags), 0) AS INTEGER) AS additives_count
+  FROM raw_products WHERE product_name IS NOT NULL),
+s AS (
+  SELECT id, nutriscore, additives_count,
+         CAST(greatest({_POINTS_SQL} * 10 - least(additives_count, 20), 0) AS DOUBLE) / 10 AS health_score,
+         CASE WHEN additives_count BETWEEN 1 AND 20 AND {_POINTS_SQL} * 10 - additives_count > 0
+              THEN CAST({_POINTS_SQL} * 10 - additives_count AS DOUBLE) / 10 ELSE 0.0 END
+             AS legacy_health_score
+  FROM g)
+SELECT *, health_score <> legacy_health_score AS differs FROM s
+"""
+
+CLEAN_PRODUCT_NAMES_SQL = """
+WITH c AS (
+  SELECT id, product_name,
+         regexp_replace(product_name,
+           '[^A-Za-z0-9 ,.\\-àáâäãåąčćęèéêëėįìíîïłńòóôöõøùúûüųūÿýżźñçšžÀÁÂÄÃÅĄĆČĖĘÈÉÊËÌÍÎÏĮŁŃÒÓÔÖÕØÙÚÛÜŲŪŸÝŻŹÑßÇŒÆŠŽ]',
+           '', 'g') AS product_name_clean,
+         _keywords
+  FROM raw_products WHERE product_name IS NOT NULL)
+SELECT id, product_name, product_name_clean,
+       (coalesce(list_has_any(_keywords, ['bio', 'organic']), false)
+        OR contains(product_name_clean, 'bio') OR contains(product_name_clean, 'organic')) AS is_bio
+FROM c
+"""

@@ -149,3 +149,93 @@ def additive_by_grade(processed: DataFrame) -> DataFrame:
         "product_count",
         pct_half_up("product_count", "_grade_total").alias("percentage"),
     )
+
+
+# Reference SQL of the reports over a view named ``processed_products``,
+# written for DuckDB; tests compare the DataFrame results with it.
+GRADE_DISTRIBUTION_SQL = """
+SELECT nutriscore,
+       CAST(count(*) AS BIGINT) AS product_count,
+       CAST((count(*) * 20000 + t.n) // (2 * t.n) AS DOUBLE) / 100 AS percentage
+FROM processed_products, (SELECT count(*) AS n FROM processed_products) AS t
+WHERE nutriscore IS NOT NULL
+GROUP BY nutriscore, t.n
+"""
+
+ULTRA_PROCESSED_BY_CATEGORY_SQL = """
+SELECT categories,
+       CAST(count(*) AS BIGINT) AS total_products,
+       CAST(count_if(is_ultra_processed) AS BIGINT) AS ultra_processed_count,
+       CAST((count_if(is_ultra_processed) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+           AS ultra_processed_percentage
+FROM processed_products
+WHERE categories IS NOT NULL
+  AND trim(categories, ' ') NOT IN ('null', 'undefined', 'unknown', '')
+GROUP BY categories
+ORDER BY ultra_processed_count DESC
+"""
+
+ADDITIVE_FREQUENCY_SQL = """
+WITH t AS (SELECT count(*) AS n FROM processed_products),
+     occ AS (SELECT string_split(tag, ':')[2] AS additive
+             FROM (SELECT unnest(additives_list) AS tag FROM processed_products))
+SELECT additive,
+       CAST(count(*) AS BIGINT) AS product_count,
+       CAST((count(*) * 20000 + t.n) // (2 * t.n) AS DOUBLE) / 100 AS percentage
+FROM occ, t
+GROUP BY additive, t.n
+ORDER BY product_count DESC
+"""
+
+ORGANIC_COMPARISON_SQL = """
+SELECT CASE WHEN is_bio THEN 'Bio' ELSE 'Non-Bio' END AS product_type,
+       CAST(count(*) AS BIGINT) AS product_count,
+       avg(health_score) AS avg_health_score,
+       avg(coalesce(len(additives_list), 0)) AS avg_additives_count,
+       CAST(count_if(is_ultra_processed) AS BIGINT) AS ultra_processed_count,
+       CAST((count_if(is_ultra_processed) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+           AS ultra_processed_percentage
+FROM processed_products
+GROUP BY CASE WHEN is_bio THEN 'Bio' ELSE 'Non-Bio' END
+"""
+
+CATEGORY_NUTRITION_SQL = """
+SELECT categories,
+       CAST(count(*) AS BIGINT) AS product_count,
+       avg(health_score) AS avg_health_score,
+       avg(energy_100g) AS avg_energy,
+       avg(fat_100g) AS avg_fat,
+       avg(saturated_fat_100g) AS avg_saturated_fat,
+       avg(carbohydrates_100g) AS avg_carbs,
+       avg(sugars_100g) AS avg_sugars,
+       avg(fiber_100g) AS avg_fiber,
+       avg(proteins_100g) AS avg_proteins,
+       avg(salt_100g) AS avg_salt
+FROM processed_products
+WHERE categories IS NOT NULL
+GROUP BY categories
+ORDER BY avg_health_score DESC
+"""
+
+BRAND_GRADE_PROFILE_SQL = """
+WITH c AS (
+  SELECT brands, nutriscore, count(*) AS product_count
+  FROM processed_products
+  WHERE brands IS NOT NULL AND brands <> ''
+  GROUP BY brands, nutriscore)
+SELECT brands, nutriscore, CAST(product_count AS BIGINT) AS product_count,
+       CAST((product_count * 20000 + sum(product_count) OVER (PARTITION BY brands))
+            // (2 * sum(product_count) OVER (PARTITION BY brands)) AS DOUBLE) / 100 AS share_of_brand
+FROM c
+"""
+
+ADDITIVE_BY_GRADE_SQL = """
+WITH totals AS (SELECT nutriscore, count(*) AS n FROM processed_products GROUP BY nutriscore),
+     occ AS (SELECT nutriscore, string_split(tag, ':')[2] AS additive
+             FROM (SELECT nutriscore, unnest(additives_list) AS tag FROM processed_products))
+SELECT o.nutriscore, o.additive,
+       CAST(count(*) AS BIGINT) AS product_count,
+       CAST((count(*) * 20000 + t.n) // (2 * t.n) AS DOUBLE) / 100 AS percentage
+FROM occ AS o JOIN totals AS t ON o.nutriscore IS NOT DISTINCT FROM t.nutriscore
+GROUP BY o.nutriscore, o.additive, t.n
+"""

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators import enrich as E
 from nutrilake.operators import ingest as I
+from nutrilake.operators import approx as A
+from nutrilake.operators import clustering as K
+from nutrilake.operators import edits as X
 from nutrilake.operators import reports as R
-from nutrilake.sources.dump import read_dump, read_table
+from nutrilake.operators import sampling as S
+from nutrilake.sources.dump import read_dump, read_edits, read_table
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +134,123 @@ def ingest_and_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.grade_distribution(E.enrich_products(I.ingest_dump(_dump(spark, tables_dir))))
+
+
+# Clustering.
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.ml_features(_processed(spark, tables_dir))
+
+
+def _centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "model_centroids")
+
+
+def ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir)
+
+
+def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.kmeans_predict(_features(spark, tables_dir), _centroids(spark, tables_dir))
+
+
+def kmeans_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.kmeans_evaluate(_features(spark, tables_dir), _centroids(spark, tables_dir))
+
+
+def centroid_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.centroid_profile(_centroids(spark, tables_dir))
+
+
+def product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.product_clusters(_features(spark, tables_dir), _centroids(spark, tables_dir))
+
+
+def cluster_vs_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.cluster_vs_grade(product_clusters(spark, tables_dir))
+
+
+def cluster_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.cluster_member_profile(_features(spark, tables_dir), _centroids(spark, tables_dir))
+
+
+def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.kmeans_fit(_features(spark, tables_dir))
+
+
+# Change feed.
+def _edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_edits(spark, f"{tables_dir.rstrip('/')}/product_edits.parquet")
+
+
+def dedupe_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.distinct_edits(_edits(spark, tables_dir))
+
+
+def late_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.late_edits(_edits(spark, tables_dir))
+
+
+def edit_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.edit_counts_hourly(_edits(spark, tables_dir))
+
+
+def editor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.editor_activity(_edits(spark, tables_dir))
+
+
+def edit_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.edit_daily_stats(_edits(spark, tables_dir))
+
+
+def most_edited_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.most_edited_products(_edits(spark, tables_dir))
+
+
+def deleted_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.deleted_products(_edits(spark, tables_dir))
+
+
+def edit_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.edit_payload_rejects(_edits(spark, tables_dir))
+
+
+def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.grade_history(_edits(spark, tables_dir))
+
+
+def apply_product_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.apply_product_edits(_dump(spark, tables_dir), _edits(spark, tables_dir))
+
+
+def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.field_changes(_dump(spark, tables_dir), _edits(spark, tables_dir))
+
+
+def current_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = X.apply_product_edits(_dump(spark, tables_dir), _edits(spark, tables_dir))
+    return R.grade_distribution(E.enrich_products(current.drop("version_at")))
+
+
+# Approximate aggregates and sampling.
+def approx_additive_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_additive_frequency(_processed(spark, tables_dir))
+
+
+def approx_distinct_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_products_by_category(_processed(spark, tables_dir))
+
+
+def approx_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_nutrient_quantiles(_processed(spark, tables_dir))
+
+
+def approx_top_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_top_editors(_edits(spark, tables_dir))
+
+
+def approx_daily_active_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_daily_active_editors(_edits(spark, tables_dir))
+
+
+def sample_products_by_grade(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
+    return S.sample_by_stratum(_processed(spark, tables_dir), "nutriscore", k, seed)
