@@ -37,8 +37,15 @@ def nutrient_columns(nutriments: Column, fill: float | None = 0.0) -> list[Colum
     return out
 
 
-def enrich_products(raw: DataFrame, extra_letters: str = NAME_EXTRA_LETTERS) -> DataFrame:
-    """The 37-column processed table from the 23-column raw table."""
+def enrich_products(
+    raw: DataFrame, extra_letters: str = NAME_EXTRA_LETTERS, keep: list[str] | None = None
+) -> DataFrame:
+    """The 37-column processed table from the 23-column raw table.
+
+    ``keep`` names extra input columns carried through unchanged after the
+    37 processed columns.
+    """
+    keep = keep or []
     df = named(raw).withColumn("_nutr", L.parse_object(F.col("nutriments")))
     grade = G.resolve_grade(F.col("nutriscore_grade"), F.col("nutrition_grade_fr"))
     additives = F.coalesce(F.col("additives_tags"), F.array().cast("array<string>"))
@@ -54,6 +61,7 @@ def enrich_products(raw: DataFrame, extra_letters: str = NAME_EXTRA_LETTERS) ->
     n = F.size("additives_list")
     df = df.select(
         *RAW_FIELDS,
+        *keep,
         "nutriscore",
         "product_name_clean",
         "additives_list",
@@ -62,7 +70,7 @@ def enrich_products(raw: DataFrame, extra_letters: str = NAME_EXTRA_LETTERS) ->
         *nutrient_columns(F.col("_nutr")),
         is_organic(F.col("_keywords"), F.col("product_name_clean")).alias("is_bio"),
     )
-    return df.select(*PROCESSED_FIELDS)
+    return df.select(*PROCESSED_FIELDS, *keep)
 
 
 def product_health_scores(raw: DataFrame) -> DataFrame:
