@@ -17,7 +17,10 @@ from nutrilake.operators import clustering as K
 from nutrilake.operators import edits as X
 from nutrilake.operators import reports as R
 from nutrilake.operators import sampling as S
+from nutrilake.plans import jobs as J
+from nutrilake.session import work_dir
 from nutrilake.sources.dump import read_dump, read_edits, read_table
+from nutrilake.sources.tables import materialize, read_stored, store_and_read_back
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,3 +257,30 @@ def approx_daily_active_editors(spark: SparkSession, tables_dir: str) -> DataFra
 
 def sample_products_by_grade(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
     return S.sample_by_stratum(_processed(spark, tables_dir), "nutriscore", k, seed)
+
+
+# Jobs that store tables; each run writes under a new folder of the
+# session's checkpoint base and returns what it stored, read back.
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets = J.report_tables_job(spark, f"{tables_dir.rstrip('/')}/processed_products.parquet", work_dir(spark, "report_tables"))
+    return J.stored_row_counts(spark, targets)
+
+
+def train_product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets = J.train_job(spark, f"{tables_dir.rstrip('/')}/processed_products.parquet", work_dir(spark, "train_product_clusters"))
+    return read_stored(spark, targets["product_clusters"])
+
+
+def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = J.refresh_catalogue_job(spark, f"{tables_dir.rstrip('/')}/food_dump.parquet", work_dir(spark, "refresh_catalogue"))
+    return J.stored_row_counts(spark, result["tables"])
+
+
+def materialize_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = work_dir(spark, "materialize_report")
+    return materialize(grade_distribution(spark, tables_dir), "grade_distribution_report", path)
+
+
+def store_processed_table(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    target = work_dir(spark, "store_processed_table")
+    return store_and_read_back(_processed(spark, tables_dir), target, mode)
