@@ -8,7 +8,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.schemas import ARRAY_FIELDS, NUMERIC_FIELDS, PLAIN_FIELDS, RAW_FIELDS
@@ -41,6 +41,33 @@ def parse_document(text: Column) -> Column:
     )
 
 
+def with_document(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:
+    """Add column ``out``: ``text_col`` parsed once by ``parse_document``.
+
+    Catalyst pushes a filter below a deterministic projection by substituting
+    the projected expression, so a filter on the parse result would parse
+    every line twice (once to filter, once to project), and below a
+    repartition it would run before the rows are spread.  Carrying the
+    task's partition id in the same projection makes it non-deterministic,
+    which keeps filters above it: each line is parsed exactly once, after
+    any repartition.
+    """
+    return df.select(
+        "*",
+        parse_document(F.col(text_col)).alias(out),
+        F.spark_partition_id().alias("_task"),
+    )
+
+
+def keep_rows(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows of a ``with_document`` frame without re-parsing them.
+
+    The condition also references the partition-id column, so the projection
+    that parses stays non-deterministic and the filter stays above it.
+    """
+    return parsed.filter(condition & (F.col("_task") >= 0))
+
+
 def is_object_text(text: Column) -> Column:
     """True when the first non-blank character of valid JSON text opens an object."""
     return text.rlike(r"^[ \t\n\r]*\{")

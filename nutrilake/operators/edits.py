@@ -158,8 +158,7 @@ def parse_payloads(edits: DataFrame) -> DataFrame:
     quarantine apply, except that a null id is accepted because the edit's
     code supplies it.
     """
-    doc = D.parse_document(F.col("payload"))
-    parsed = edits.withColumn("_doc", doc)
+    parsed = D.with_document(edits, "payload")
     reason = F.when(F.col("payload").isNull(), F.lit("missing")).otherwise(
         D.reject_reason(F.col("payload"), F.col("_doc"), check_id=False)
     )
@@ -170,7 +169,7 @@ def edit_payload_rejects(edits: DataFrame) -> DataFrame:
     """Create and update edits whose payload is missing or cannot load, with the reason."""
     d = distinct_edits(edits.filter(F.col("action").isin(WRITE_ACTIONS)))
     parsed = parse_payloads(d)
-    return parsed.filter(F.col("payload_reason").isNotNull()).select(
+    return D.keep_rows(parsed, F.col("payload_reason").isNotNull()).select(
         "edit_id", "code", F.col("payload_reason").alias("reason")
     )
 
@@ -184,9 +183,10 @@ def effective_edits(edits: DataFrame) -> DataFrame:
     reduction over this frame is unaffected by them.
     """
     parsed = parse_payloads(edits)
-    ok = parsed.filter(
+    ok = D.keep_rows(
+        parsed,
         (F.col("action") == DELETE)
-        | (F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull())
+        | (F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull()),
     )
     cols = D.raw_columns(F.col("_doc"))
     cols[0] = F.col("code").alias("id")
@@ -250,9 +250,10 @@ def grade_history(edits: DataFrame) -> DataFrame:
     version; equal consecutive grades (null equal to null) form one version.
     """
     parsed = parse_payloads(distinct_edits(edits))
-    ok = parsed.filter(
+    ok = D.keep_rows(
+        parsed,
         (F.col("action") == DELETE)
-        | (F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull())
+        | (F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull()),
     )
     grade = resolve_grade(
         F.try_variant_get("_doc", "$.nutriscore_grade", "string"),

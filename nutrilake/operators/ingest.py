@@ -18,15 +18,14 @@ from nutrilake.schemas import RAW_FIELDS
 
 def parse_lines(dump: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``_doc`` (the parsed variant) and ``reason`` (null when the line loads)."""
-    doc = D.parse_document(F.col(text_col))
-    parsed = dump.withColumn("_doc", doc)
+    parsed = D.with_document(dump, text_col)
     return parsed.withColumn("reason", D.reject_reason(F.col(text_col), F.col("_doc")))
 
 
 def to_raw(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed raw columns of accepted parsed lines, plus the ``keep`` columns."""
     keep = keep or []
-    ok = parsed.filter(F.col("reason").isNull())
+    ok = D.keep_rows(parsed, F.col("reason").isNull())
     return ok.select(*D.raw_columns(F.col("_doc")), *keep)
 
 
@@ -39,14 +38,14 @@ def ingest_dump(dump: DataFrame, keep_line_no: bool = False) -> DataFrame:
 def dump_rejects(dump: DataFrame) -> DataFrame:
     """The quarantine: ``line_no``, ``reason`` and the unchanged ``line`` of rejected lines."""
     parsed = parse_lines(dump)
-    return parsed.filter(F.col("reason").isNotNull()).select("line_no", "reason", "line")
+    return D.keep_rows(parsed, F.col("reason").isNotNull()).select("line_no", "reason", "line")
 
 
 def split_dump(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted raw rows (with ``line_no``) and rejected lines from one parse plan."""
     parsed = parse_lines(dump)
     accepted = to_raw(parsed, ["line_no"])
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("line_no", "reason", "line")
+    rejected = D.keep_rows(parsed, F.col("reason").isNotNull()).select("line_no", "reason", "line")
     return accepted, rejected
 
 
@@ -83,7 +82,7 @@ def latest_products(dump: DataFrame) -> DataFrame:
     partially before the shuffle, so an id repeated on many lines costs one
     row per partition, not one task holding them all.
     """
-    parsed = parse_lines(dump).filter(F.col("reason").isNull())
+    parsed = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
     rows = parsed.select(
         *D.raw_columns(F.col("_doc")),
         "line_no",
@@ -128,7 +127,7 @@ def dump_duplicate_ids(dump: DataFrame) -> DataFrame:
 
 def dump_ingredients(dump: DataFrame) -> DataFrame:
     """One row per ingredient element of accepted lines, position from 1."""
-    parsed = parse_lines(dump).filter(F.col("reason").isNull())
+    parsed = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
     value = D.field(F.col("_doc"), "ingredients")
     elements = F.try_variant_get(value, "$", "array<variant>")
     rows = parsed.select(
@@ -163,7 +162,7 @@ def dump_nutrients(dump: DataFrame) -> DataFrame:
     from nutrilake.functions.numbers import decimal_text_to_double, finite_or_null
     from nutrilake.schemas import NUTRIENT_KEYS
 
-    parsed = parse_lines(dump).filter(F.col("reason").isNull())
+    parsed = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
     nutr = D.field(F.col("_doc"), "nutriments")
     entries = []
     for column, key in NUTRIENT_KEYS.items():
@@ -185,9 +184,9 @@ def dump_nutrients(dump: DataFrame) -> DataFrame:
 
 
 def _object_lines(dump: DataFrame) -> DataFrame:
-    doc = D.parse_document(F.col("line"))
-    return dump.select(doc.alias("_doc"), F.col("line")).filter(
-        F.col("_doc").isNotNull() & D.is_object_text(F.col("line"))
+    return D.keep_rows(
+        D.with_document(dump.select("line"), "line"),
+        F.col("_doc").isNotNull() & D.is_object_text(F.col("line")),
     )
 
 

@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from nutrilake.schemas import DUMP_SCHEMA, EDIT_SCHEMA
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    A small export stored as one Parquet row group scans as one task, and
+    parsing its JSON then runs on one core.  When the scan has fewer
+    partitions than the default parallelism, its rows are spread round-robin
+    before the parse; a large export already has enough splits and is left
+    alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_dump(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The export as ``(line_no, line)`` rows.
 
@@ -15,20 +30,20 @@ def read_dump(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     so line numbers follow the export order without a global sort.
     """
     if fmt == "parquet":
-        return spark.read.schema(DUMP_SCHEMA).parquet(path)
+        return balanced(spark.read.schema(DUMP_SCHEMA).parquet(path))
     if fmt == "text":
         raw = spark.read.text(path)
         # zipWithIndex counts every partition in one pass and then offsets
         # each partition by the counts before it, so numbering needs neither
         # a global sort nor a single task.
         indexed = raw.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0]))
-        return spark.createDataFrame(indexed, DUMP_SCHEMA)
+        return balanced(spark.createDataFrame(indexed, DUMP_SCHEMA))
     raise ValueError(f"unknown export format: {fmt}")
 
 
 def read_edits(spark: SparkSession, path: str) -> DataFrame:
     """The change feed with its declared schema."""
-    return spark.read.schema(EDIT_SCHEMA).parquet(path)
+    return balanced(spark.read.schema(EDIT_SCHEMA).parquet(path))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
