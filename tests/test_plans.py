@@ -20,10 +20,14 @@ def test_enrich_is_one_jvm_stage(spark, tables_dir):
     assert "IsNotNull(product_name)" in plan
 
 
-def test_ingest_is_narrow(spark, tables_dir):
+def test_ingest_parses_once_without_key_shuffle(spark, tables_dir):
     dump = read_dump(spark, f"{tables_dir}/food_dump.parquet")
     plan = _plan(I.ingest_dump(dump))
-    assert "Exchange" not in plan and "Python" not in plan
+    # A small scan may be spread round-robin over the cores; no key shuffle,
+    # no Python, and the parse runs after the spread, not in the scan task.
+    assert "hashpartitioning" not in plan and "Python" not in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "parseJson" not in scan
 
 
 def test_report_scan_reads_only_needed_columns(spark, tables_dir):
