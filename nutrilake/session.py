@@ -29,19 +29,20 @@ def build_session(app_name: str = "nutrilake", master: str | None = None, conf:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, installed as the checkpoint directory.
 
-    On a cluster the setting names a file system every executor can reach.
-    Only when neither the setting nor a checkpoint directory is present (a
-    local session, as in tests) is a fresh local folder made and installed as
-    the session's checkpoint directory.
+    On a cluster the setting must name a file system that every executor
+    reaches, and a missing one is an error.  A local session, whose executors
+    share the machine, gets a fresh folder instead.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nutrilake-"))
-        base = spark.sparkContext.getCheckpointDir()
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="nutrilake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
