@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def count_tokens(documents: DataFrame, definition: str) -> DataFrame:
             for part in slices(batch, "text"):
                 texts = part.column("text").fill_null("")
                 tokens = [counter.count(t) for t in texts.to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.compute.binary_length(texts).cast(pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long")
