@@ -138,11 +138,14 @@ def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFra
     line and stays null.  Input columns of these two names are replaced.
     """
     removed = repeated_lines(documents, percent).withColumnRenamed("lines", "_repeated")
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    body = F.coalesce("text", F.lit(""))
+    n_lines = F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))) + 1
+    kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("_repeated"))
+    # The outer transform splits a text once for all its lines.
+    rest = F.transform(F.array(F.split(body, "\n", -1)), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))[0]
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)
     out = documents.drop("n_lines", "n_removed").join(removed, "doc_id", "left")
-    counts = {"n_lines": F.size(lines), "n_removed": F.coalesce(F.size("_repeated"), F.lit(0))}
+    counts = {"n_lines": n_lines, "n_removed": F.coalesce(F.size("_repeated"), F.lit(0))}
     return out.select(*(text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in counts), *(v.alias(k) for k, v in counts.items()))
 
 

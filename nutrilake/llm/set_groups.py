@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutrilake.llm.components import connected_components
-from nutrilake.llm.words import Words, mix, pack, slices, unpack, windows
+from nutrilake.llm.words import Words, by_row, mix, pack, slices, unpack, windows
 
 CELL_BITS = 22
 SEGMENT_BITS = 16
@@ -55,7 +55,7 @@ def run_sets(ids: pa.RecordBatch, words: Words, size: int, whole_if_shorter: boo
     """The distinct runs of ``size`` words of each text."""
     start, runs = windows(words, words.hashes(), size, whole_if_shorter)
     row = np.searchsorted(words.first, start, side="right") - 1
-    order = np.lexsort((runs, row))
+    order = by_row(row, np.argsort(runs))
     row, runs = row[order], runs[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (runs[1:] != runs[:-1])
@@ -70,18 +70,22 @@ def _count(split: Split):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.uint32)
-        ids = None
+        ids, waiting = None, []
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = split(part)
                 ids = sets.ids
-                np.add.at(cells, sets.hashes >> np.uint64(64 - CELL_BITS), 1)
+                waiting.append((sets.hashes >> np.uint64(64 - CELL_BITS)).astype(np.int32))
+                if sum(map(len, waiting)) >= GATHERED:
+                    cells += np.bincount(np.concatenate(waiting), minlength=len(cells)).astype(np.uint32)
+                    waiting = []
                 none = [pa.nulls(ids.num_rows, t) for t in (pa.int32(), pa.binary(), pa.binary())]
                 yield pa.RecordBatch.from_arrays(
                     [*ids.columns, pa.array(sets.fingerprints()), pa.array(np.diff(sets.first)), *none], [*ids.schema.names, "fp", "n", "segment", "cells", "counts"]
                 )
         if ids is None:
             return
+        cells += np.bincount(np.concatenate([*waiting, np.zeros(0, np.int32)]), minlength=len(cells)).astype(np.uint32)
         for segment in range(1 << (CELL_BITS - SEGMENT_BITS)):
             own = cells[segment << SEGMENT_BITS : (segment + 1) << SEGMENT_BITS]
             used = np.flatnonzero(own)
@@ -129,12 +133,13 @@ def _lookups(split: Split, similarity: float, rarity: Broadcast, bits: int):
                 hashes = sets.hashes[use[row]]
                 row = row[use[row]]
                 rare = np.frombuffer(rarity.value, np.uint8)[hashes >> np.uint64(64 - CELL_BITS)]
-                order = np.lexsort((hashes, rare, row))
+                # The hashes of a set are sorted already, and stay so among those that are equally rare.
+                order = by_row(row, np.argsort(rare, kind="stable"))
                 hashes, rare, row = hashes[order], rare[order], row[order]
                 both = np.flatnonzero(row[1:] == row[:-1])
                 key = mix(hashes[both] * np.uint64(0x9E3779B97F4A7C15) + hashes[both + 1])
                 row, rare = row[both], rare[both + 1]
-                order = np.lexsort((key, rare, row))
+                order = by_row(row, by_row(rare, np.argsort(key)))
                 key, row = key[order], row[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 keep = place < np.floor(2 * (1 - similarity) * n[row] + 1 + 1e-9)

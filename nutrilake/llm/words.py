@@ -100,6 +100,13 @@ def windows(words: Words, hashes: np.ndarray, size: int, whole_if_shorter: bool
     return start, rolling(hashes, start, start + length)
 
 
+def by_row(row: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``order`` sorted again by row, in which equal rows keep their places; few rows make this a radix sort."""
+    row = row[order]
+    small = row.astype(np.uint16) if len(row) and row.max() < 1 << 16 else row
+    return order[np.argsort(small, kind="stable")]
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch by rows so that each part holds about ``limit`` bytes of text; a longer text stays whole."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
