@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        stars = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        stars = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         lowest = stars.groupBy("a").agg(F.min("b").alias("low"))
         stars = stars.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("s"))
         stars = stars.select("s.a", "s.b").filter("a != b").distinct().checkpoint()
