@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from nutrilake.llm.additive_model import AdditiveModel
 from nutrilake.llm.words import slices
+from nutrilake.session import checkpoint_base
 
 HELD_OUT_FOLD, FOLDS = 2, 4
 ACCEPTED = 0.3
@@ -143,8 +144,8 @@ def learn_terms(texts: DataFrame) -> list[str]:
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     seen = texts.select("toxic", words.alias("words")).select("toxic", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("w"))
     seen = seen.select("toxic", F.col("w.words").alias("word"), F.xxhash64("w.before").alias("before")).filter(F.length("word").between(3, 40)).distinct()
-    counts = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    all_t, all_c = (float(x or 0) for x in seen.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+    counts = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
+    all_t, all_c = (float(x or 0) for x in counts.agg(F.sum("t"), F.sum("c")).first())
     if not all_t or not all_c:
         return []
     t, c = F.col("t"), F.col("c")
@@ -171,11 +172,14 @@ def _features(rows: DataFrame, terms: list[str], column: T.StructField, make) ->
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None = None, most_rows: int = TRAINING_ROWS) -> tuple[list[str], AdditiveModel]:
     """Learn lexicon and model from up to ``most_rows`` documents whose label ``toxic`` is 0 or 1 and for which ``usable`` holds."""
+    checkpoint_base(documents.sparkSession)
     known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic")
     if usable is not None:
         known = known.filter(usable)
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, 0.98 * most_rows / max(1, known.count())))
-    texts = documents.select("doc_id", "text").filter(chosen).join(known.filter(chosen), "doc_id").select("doc_id", "text", "toxic")
+    # At most most_rows ids and labels: small enough to send to the texts, which then stay where they are.
+    sample = F.broadcast(known.filter(chosen).limit(most_rows))
+    texts = documents.select("doc_id", "text").filter(chosen).join(sample, "doc_id").select("doc_id", "text", "toxic")
     terms = learn_terms(texts)
     rows = _features(texts, terms, T.StructField("features", T.ArrayType(T.DoubleType())), lambda v: pa.array(list(v), pa.list_(pa.float64())))
     rows = rows.select("doc_id", "features", "toxic").orderBy("doc_id").limit(most_rows).toPandas()
