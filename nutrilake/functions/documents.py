@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.schemas import ARRAY_FIELDS, NUMERIC_FIELDS, PLAIN_FIELDS, RAW_FIELDS
-from nutrilake.functions.numbers import finite_or_null
+from nutrilake.functions.numbers import decimal_text_to_double
 
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ["not_json", "not_object", "null_id", "bad_type"]
@@ -25,38 +25,26 @@ INGREDIENT_KEYS = ["id", "text", "vegan", "vegetarian"]
 SCRUBBED_CHARS = "\"'()"
 
 
-def parse_document(text: Column) -> Column:
-    """Parse ``text`` as exactly one strict JSON value, as a VARIANT.
+def with_document(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:
+    """Add column ``out``: ``text_col`` as exactly one strict JSON value, a VARIANT, else null.
 
     ``try_parse_json`` rejects single quotes, NaN, byte-order marks and
     duplicate keys, but stops reading after the first complete value.  The
-    text is therefore wrapped in brackets: a trailing comma or any trailing
-    token then breaks the array, and an array of more than one element is
-    refused.  The result is null when the text is not one JSON value.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(
-        F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-        F.try_variant_get(wrapped, "$[0]", "variant"),
-    )
+    text is therefore parsed as the first element of an array whose second and
+    last one is a hash of the text: anything after the value breaks that form.
 
-
-def with_document(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:
-    """Add column ``out``: ``text_col`` parsed once by ``parse_document``.
-
-    Catalyst pushes a filter below a deterministic projection by substituting
-    the projected expression, so a filter on the parse result would parse
-    every line twice (once to filter, once to project), and below a
-    repartition it would run before the rows are spread.  Carrying the
-    task's partition id in the same projection makes it non-deterministic,
-    which keeps filters above it: each line is parsed exactly once, after
-    any repartition.
+    The parse has a projection of its own, and the task's partition id beside
+    it keeps Catalyst from substituting it into later filters and projections,
+    so each line is parsed once.
     """
-    return df.select(
+    seal = F.sha2(F.col(text_col), 256)
+    parsed = df.select(
         "*",
-        parse_document(F.col(text_col)).alias(out),
+        F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), seal, F.lit('"]'))).alias("_sealed"),
         F.spark_partition_id().alias("_task"),
     )
+    whole = F.try_variant_get("_sealed", "$[2]", "variant").isNull() & (F.try_variant_get("_sealed", "$[1]", "string") == seal)
+    return parsed.withColumn(out, F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))).drop("_sealed")
 
 
 def keep_rows(parsed: DataFrame, condition: Column) -> DataFrame:
@@ -92,8 +80,8 @@ def is_json_null(value: Column) -> Column:
 _PLAIN_TYPES = r"^(STRING|VOID)$"
 _ARRAY_TYPES = r"^(ARRAY<STRING>|ARRAY<VOID>|VOID)$"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|STRING|VOID)$"
-_INGREDIENT_TYPES = r"^(ARRAY<OBJECT<.*>>|ARRAY<VOID>|VOID)$"
-_OBJECT_TYPES = r"^(OBJECT<.*>|VOID)$"
+_INGREDIENT_TYPES = r"(?s)^(ARRAY<OBJECT<.*>>|ARRAY<VOID>|VOID)$"
+_OBJECT_TYPES = r"(?s)^(OBJECT<.*>|VOID)$"
 
 
 def _type_pattern(name: str) -> str:
@@ -113,7 +101,11 @@ def has_valid_types(doc: Column) -> Column:
     checks = []
     for name in RAW_FIELDS:
         value = field(doc, name)
-        ok = value.isNull() | F.schema_of_variant(value).rlike(_type_pattern(name))
+        ok = F.schema_of_variant(value).rlike(_type_pattern(name))
+        if name in ARRAY_FIELDS or name == "ingredients":
+            elements = F.try_variant_get(value, "$", "array<variant>")
+            ok = ok & ~F.coalesce(F.exists(elements, lambda e: e.isNull() | F.is_variant_null(e)), F.lit(False))
+        ok = value.isNull() | ok
         checks.append(ok)
     out = checks[0]
     for c in checks[1:]:
@@ -124,7 +116,7 @@ def has_valid_types(doc: Column) -> Column:
 def reject_reason(text: Column, doc: Column, check_id: bool = True) -> Column:
     """The first reason ``text`` cannot load, or null when it loads.
 
-    ``doc`` must be ``parse_document(text)``.  With ``check_id`` off an
+    ``doc`` must be the document that ``with_document`` reads from it.  With ``check_id`` off an
     explicit null id is accepted, as when a change-feed edit supplies the id.
     """
     id_value = field(doc, "id")
@@ -178,7 +170,7 @@ def raw_columns(doc: Column) -> list[Column]:
             typed = F.try_variant_get(doc, json_path(name), "array<string>")
             col = _absent_default(value, typed, F.array().cast("array<string>"))
         elif name == "ecoscore_score":
-            typed = finite_or_null(F.try_variant_get(doc, json_path(name), "double"))
+            typed = decimal_text_to_double(F.try_variant_get(doc, json_path(name), "string"))
             col = _absent_default(value, typed, F.lit(-1.0))
         elif name == "ingredients":
             typed = F.when(~is_json_null(value), _ingredients_json(value))

@@ -1,10 +1,8 @@
 """Approximate aggregates for very large catalogues and feeds.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles) keep a
-fixed-size state per group, so their partial aggregation never grows with
-the data.  Where a guarantee needs exact values for small groups, a cheap
-exact pass over just those groups is added.
+Quantiles come from the fixed-size summary behind ``percentile_approx``.
+Counts, distinct ones included, are exact: with partial aggregation in every
+task they cost no more than a sketch for each group.
 """
 
 from __future__ import annotations
@@ -17,12 +15,6 @@ from nutrilake.operators.edits import distinct_edits, utc_day
 from nutrilake.operators.reports import additive_code
 from nutrilake.schemas import NUTRIENTS
 
-# Relative standard deviation asked of HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-
-# Groups whose estimate is below this are counted exactly.
-EXACT_BELOW = 200
-
 # Rank error of percentile_approx is about 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -43,22 +35,13 @@ def approx_additive_frequency(processed: DataFrame) -> DataFrame:
     )
 
 
-def _hybrid_distinct(rows: DataFrame, group: str, item: str, out: str) -> DataFrame:
-    """Distinct ``item`` per ``group``: HyperLogLog++, exact for small groups.
+def _distinct_items(rows: DataFrame, group: str, item: str, out: str) -> DataFrame:
+    """Distinct ``item`` per ``group``.
 
-    The sketch pass gives every group an estimate.  Groups with a small
-    estimate are recounted exactly by a distinct aggregation restricted to
-    them; large groups keep the estimate.
+    Repeats are removed in every task and then by (group, item), so a dominant
+    group is spread over all tasks; exact counts meet any error bound.
     """
-    est = rows.groupBy(group).agg(F.approx_count_distinct(item, DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select(group)
-    exact = (
-        rows.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(item).alias("_exact"))
-    )
-    joined = est.join(exact, group, "left")
-    return joined.select(group, F.coalesce("_exact", "_est").cast("long").alias(out))
+    return rows.groupBy(group).agg(F.count_distinct(item).alias(out))
 
 
 def approx_distinct_products_by_category(processed: DataFrame) -> DataFrame:
@@ -66,7 +49,7 @@ def approx_distinct_products_by_category(processed: DataFrame) -> DataFrame:
     rows = processed.filter(F.col("categories").isNotNull() & (F.col("id") != "")).select(
         "categories", "id"
     )
-    return _hybrid_distinct(rows, "categories", "id", "distinct_products")
+    return _distinct_items(rows, "categories", "id", "distinct_products")
 
 
 def approx_nutrient_quantiles(processed: DataFrame) -> DataFrame:
@@ -106,7 +89,7 @@ def approx_daily_active_editors(edits: DataFrame) -> DataFrame:
     d = distinct_edits(edits.select("edit_id", "editor", "edited_at")).withColumn(
         "day", utc_day(F.col("edited_at"))
     )
-    active = _hybrid_distinct(d.filter(F.col("editor").isNotNull()), "day", "editor", "active_editors")
+    active = _distinct_items(d.filter(F.col("editor").isNotNull()), "day", "editor", "active_editors")
     counts = d.groupBy("day").agg(F.count("*").alias("edit_count"))
     joined = counts.join(active, "day", "left")
     return joined.select(

@@ -44,32 +44,27 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR)) * F.lit(_HOUR))
 
 
-def with_watermark(distinct: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_watermark(distinct: DataFrame) -> DataFrame:
     """Add ``watermark``: greatest ``edited_at`` of edits received strictly earlier, less one hour.
 
-    This is a running maximum in ``received_at`` order.  The feed is range
-    partitioned on ``received_at`` (equal values share a partition), each
-    partition computes its own running maximum, and the maxima of all earlier
-    partitions (one row per partition) are folded in, so no task sees more
-    than its range and hot moments are split by the sampled range bounds.
+    This is a running maximum in ``received_at`` order.  Each hour of delivery
+    computes its own, and the maximum of all earlier hours, from a table with
+    one row per hour, is folded in.  The hour is a function of the row, so the
+    result does not depend on how the feed is partitioned.
     """
-    spark = distinct.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n, "received_at").withColumn(
-        "_part", F.spark_partition_id()
-    ).withColumn("_recv", F.unix_micros("received_at"))
-    ranged = ranged.withColumn("_ev", F.unix_micros("edited_at"))
-    before = Window.partitionBy("_part").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max("_ev").over(before))
-    part_max = ranged.groupBy("_part").agg(F.max("_ev").alias("_pmax"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: bounded by the partition count.
-    part_max = part_max.withColumn("_prior", F.max("_pmax").over(earlier)).select("_part", "_prior")
-    joined = local.join(F.broadcast(part_max), "_part", "left")
-    high = F.greatest(F.col("_local_max"), F.col("_prior"))
+    marked = distinct.withColumns({
+        "_recv": F.unix_micros("received_at"),
+        "_ev": F.unix_micros("edited_at"),
+        "_hour": F.floor(F.unix_micros("received_at") / F.lit(_HOUR)),
+    })
+    before = Window.partitionBy("_hour").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = marked.groupBy("_hour").agg(F.max("_ev").alias("_top")).select("_hour", F.max("_top").over(earlier).alias("_prior"))
+    joined = marked.withColumn("_local", F.max("_ev").over(before)).join(hours, "_hour")
+    high = F.greatest("_local", "_prior")
     return joined.withColumn(
         "watermark", F.when(high.isNotNull(), F.timestamp_micros(high - F.lit(LATENESS_MICROS)))
-    ).drop("_part", "_recv", "_ev", "_local_max", "_prior")
+    ).drop("_hour", "_recv", "_ev", "_local", "_prior")
 
 
 def late_edits(edits: DataFrame) -> DataFrame:
@@ -200,7 +195,8 @@ def start_rows(dump: DataFrame) -> DataFrame:
     return latest.select(
         F.col("id").alias("code"),
         F.struct(*[F.col(c) for c in RAW_FIELDS]).alias("_row"),
-        F.timestamp_seconds("_modified").alias("_version_at"),
+        # Seconds outside the years 1 to 9999 are no time.
+        F.when(F.col("_modified").between(-62135596800, 253402300799), F.timestamp_seconds("_modified")).alias("_version_at"),
     )
 
 

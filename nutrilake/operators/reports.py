@@ -199,24 +199,6 @@ FROM processed_products
 GROUP BY CASE WHEN is_bio THEN 'Bio' ELSE 'Non-Bio' END
 """
 
-CATEGORY_NUTRITION_SQL = """
-SELECT categories,
-       CAST(count(*) AS BIGINT) AS product_count,
-       avg(health_score) AS avg_health_score,
-       avg(energy_100g) AS avg_energy,
-       avg(fat_100g) AS avg_fat,
-       avg(saturated_fat_100g) AS avg_saturated_fat,
-       avg(carbohydrates_100g) AS avg_carbs,
-       avg(sugars_100g) AS avg_sugars,
-       avg(fiber_100g) AS avg_fiber,
-       avg(proteins_100g) AS avg_proteins,
-       avg(salt_100g) AS avg_salt
-FROM processed_products
-WHERE categories IS NOT NULL
-GROUP BY categories
-ORDER BY avg_health_score DESC
-"""
-
 BRAND_GRADE_PROFILE_SQL = """
 WITH c AS (
   SELECT brands, nutriscore, count(*) AS product_count

@@ -1,57 +1,28 @@
 """Stratified sampling: exactly min(k, stratum size) uniform rows per stratum.
 
-Each row draws a uniform key from a seeded generator.  Rather than sorting
-every stratum (one task per stratum, which a dominant grade would overload),
-the sampler keeps only rows whose key falls under a per-stratum threshold
-set well above k / size, then ranks that small candidate set.  If a stratum
-ever yields too few candidates the threshold is widened and the pass repeated,
-so the result is always exact.
+Every row gets a key from a hash of the seed, its content and, among equal
+rows, its number, so a sample depends on the rows alone and not on how they are
+partitioned.  A histogram of the keys shows in which narrow range a stratum's
+k-th smallest key lies; only rows up to that range are ranked.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-
-# Largest number of strata a sample may have.
-MAX_STRATA = 10_000
-
-
-def _threshold(k: int, size: int, widen: float) -> float:
-    if size <= k:
-        return 1.0
-    expected = k + widen * (6.0 * math.sqrt(k) + 10.0)
-    return min(1.0, expected / size)
+RANGES_BITS = 16
 
 
 def sample_by_stratum(df: DataFrame, stratum: str, k: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``k`` rows of each ``stratum`` value (null is a stratum), uniform without replacement."""
-    keyed = df.withColumn("_u", F.rand(seed))
-    # Strata sizes come back to the driver to set the thresholds; the number
-    # of strata is checked so only a bounded table is collected.
-    strata = df.groupBy(stratum).count().limit(MAX_STRATA + 1).collect()
-    if len(strata) > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} strata")
-    sizes = {r[0]: int(r[1]) for r in strata}
-    widen = 1.0
-    while True:
-        limits = F.lit(None).cast("double")
-        expr = None
-        for value, size in sizes.items():
-            t = F.lit(_threshold(k, size, widen))
-            cond = F.col(stratum).isNull() if value is None else F.col(stratum) == F.lit(value)
-            expr = F.when(cond, t) if expr is None else expr.when(cond, t)
-        limits = expr if expr is not None else limits
-        candidates = keyed.filter(F.col("_u") <= limits)
-        ranked = candidates.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy(stratum).orderBy("_u"))
-        )
-        picked = ranked.filter(F.col("_rank") <= k)
-        counts = {r[0]: int(r[1]) for r in picked.groupBy(stratum).count().collect()}
-        if all(counts.get(v, 0) >= min(k, s) for v, s in sizes.items()):
-            return picked.drop("_u", "_rank")
-        widen *= 4.0
+    content = df.withColumn("_row", F.xxhash64(F.lit(seed), *(x for c in df.columns for x in (F.col(c).isNull(), F.col(c)))))
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    keyed = content.withColumn("_key", F.xxhash64("_row", copy)).withColumn("_range", F.shiftrightunsigned("_key", 64 - RANGES_BITS))
+    ranges = keyed.groupBy(F.col(stratum).alias("_stratum"), "_range").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_stratum").orderBy("_range")) - F.col("_n")
+    last = ranges.withColumn("_before", before).filter(F.col("_before") < k).groupBy("_stratum").agg(F.max("_range").alias("_last"))
+    near = keyed.join(last, F.col(stratum).eqNullSafe(F.col("_stratum"))).filter("_range <= _last")
+    order = Window.partitionBy(stratum).orderBy("_range", "_key", "_row")
+    return near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k).select(df.columns)

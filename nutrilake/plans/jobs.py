@@ -57,7 +57,8 @@ def ingest_job(
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
     raw = I.to_raw(parsed)
-    if not force and not raw.limit(1).collect():
+    # An observation records its first action, which must be the write.
+    if not force and I.to_raw(I.parse_lines(dump)).isEmpty():
         raise EmptyIngestError("no line of the export loads; not replacing the raw table")
     write_stored(raw, raw_target)
     counts = dict(obs.get)
@@ -88,7 +89,8 @@ def ingest_jdbc_job(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
     )
     raw = I.to_raw(parsed)
-    if not force and not raw.limit(1).collect():
+    # An observation records its first action, which must be the write.
+    if not force and I.to_raw(I.parse_lines(dump)).isEmpty():
         raise EmptyIngestError("no line of the export loads; not replacing the JDBC table")
     write_jdbc(raw, url, table, properties)
     if rejects_target:

@@ -2,48 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nutrilake.schemas import DUMP_SCHEMA, EDIT_SCHEMA
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files, numbered from 1 by file name and place.
 
-    A small export stored as one Parquet row group scans as one task, and
-    parsing its JSON then runs on one core.  When the scan has fewer
-    partitions than the default parallelism, its rows are spread round-robin
-    before the parse; a large export already has enough splits and is left
-    alone, so no shuffle is added at scale.
+    A scan keeps the lines of one file block together and in order.  A table
+    with one row per block tells how many lines come before it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+    )
+    blocks = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
+    blocks = blocks.select("file", "block", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["file", "block"]).select((F.col("at") + F.col("shift")).alias("line_no"), F.col("value").alias("line"))
 
 
 def read_dump(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The export as ``(line_no, line)`` rows.
 
     ``fmt="parquet"`` reads a stored export table.  ``fmt="text"`` reads JSON
-    Lines files (gzipped or plain) and numbers lines by file and position,
-    so line numbers follow the export order without a global sort.
+    Lines files (gzipped or plain) and numbers their lines in the order of the file names.
     """
     if fmt == "parquet":
-        return balanced(spark.read.schema(DUMP_SCHEMA).parquet(path))
+        return spark.read.schema(DUMP_SCHEMA).parquet(path)
     if fmt == "text":
-        raw = spark.read.text(path)
-        # zipWithIndex counts every partition in one pass and then offsets
-        # each partition by the counts before it, so numbering needs neither
-        # a global sort nor a single task.
-        indexed = raw.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0]))
-        return balanced(spark.createDataFrame(indexed, DUMP_SCHEMA))
+        return _numbered_lines(spark, path)
     raise ValueError(f"unknown export format: {fmt}")
 
 
 def read_edits(spark: SparkSession, path: str) -> DataFrame:
     """The change feed with its declared schema."""
-    return balanced(spark.read.schema(EDIT_SCHEMA).parquet(path))
+    return spark.read.schema(EDIT_SCHEMA).parquet(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
