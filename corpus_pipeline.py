@@ -33,8 +33,8 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near-equal documents."""
-    others = ngram_classes(docs).filter("doc_id != component_id").select("doc_id")
+    """The document with the smallest doc_id of each class whose runs of five words overlap by 80 percent."""
+    others = ngram_classes(docs, size=5, percent=80).filter("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
