@@ -28,8 +28,8 @@ ACCEPTED = 0.3
 # Labelled rows that lexicon and model are learnt from, at most; chosen by a hash of doc_id.
 TRAINING_ROWS = 60_000
 MOST_TERMS = 5000
-# A term must be so surprising in abusive texts (log-likelihood ratio), and so much more frequent there.
-LEAST_EVIDENCE, LEAST_RATIO = 30.0, 8.0
+# A term must be so much more frequent in abusive texts.
+LEAST_RATIO = 8.0
 WINDOW = 10
 REMEMBERED = 500_000
 WORD = r"[^\s.,;:!?()\"'|…«»“”„]+"
@@ -145,14 +145,15 @@ def learn_terms(texts: DataFrame) -> list[str]:
     seen = texts.select("toxic", words.alias("words")).select("toxic", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("w"))
     seen = seen.select("toxic", F.col("w.words").alias("word"), F.xxhash64("w.before").alias("before")).filter(F.length("word").between(3, 40)).distinct()
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
-    all_t, all_c = (float(x or 0) for x in counts.agg(F.sum("t"), F.sum("c")).first())
+    all_t, all_c, words_seen = (float(x or 0) for x in counts.agg(F.sum("t"), F.sum("c"), F.count("*")).first())
     if not all_t or not all_c:
         return []
     t, c = F.col("t"), F.col("c")
     share = all_t / (all_t + all_c)
     part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     evidence = 2 * (part(t, (t + c) * share) + part(c, (t + c) * (1 - share)))
-    typical = (evidence >= LEAST_EVIDENCE) & (t / all_t >= LEAST_RATIO * c / all_c)
+    # Among n words, chance alone gives about one a log-likelihood ratio of 2 ln n.
+    typical = (evidence >= 2 * np.log(words_seen)) & (t / all_t >= LEAST_RATIO * c / all_c)
     return [r.word for r in counts.filter("t > 1").filter(typical).orderBy(evidence.desc(), "word").limit(MOST_TERMS).collect()]
 
 
