@@ -15,6 +15,8 @@ from nutrilake.functions.numbers import decimal_text_to_double
 
 _BEFORE = r"(?<=[:\[,])(\s*)"
 _AFTER = r"(?=\s*[,}\]])"
+# A backslash that is not itself escaped, with x and two digits.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -27,7 +29,24 @@ def literal_to_json(text: Column) -> Column:
     t = F.regexp_replace(text, _BEFORE + r"(None|nan|-?inf)" + _AFTER, "$1null")
     t = F.regexp_replace(t, _BEFORE + "True" + _AFTER, "$1true")
     t = F.regexp_replace(t, _BEFORE + "False" + _AFTER, "$1false")
-    return F.regexp_replace(t, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    return F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")
+
+
+# A quoted string, or the text between two of them.
+_PIECES = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|['"]"""
+
+
+def quoted_literal_to_json(text: Column) -> Column:
+    """Like ``literal_to_json``, but leaves words inside quoted strings alone whatever surrounds them."""
+
+    def rewrite(piece: Column) -> Column:
+        bare = F.regexp_replace(piece, r"None|nan|-?inf", "null")
+        bare = F.replace(F.replace(bare, F.lit("True"), F.lit("true")), F.lit("False"), F.lit("false"))
+        return F.when(piece.rlike("^['\"]"), piece).otherwise(bare)
+
+    pieces = F.regexp_extract_all(text, F.lit("(?s)" + _PIECES), F.lit(0))
+    t = F.when(text.rlike("None|nan|inf|True|False"), F.array_join(F.transform(pieces, rewrite), "")).otherwise(text)
+    return F.regexp_replace(t, _HEX_ESCAPE, r"$1\\u00$2")
 
 
 def parse_object(text: Column) -> Column:
@@ -37,7 +56,7 @@ def parse_object(text: Column) -> Column:
 
 def parse_object_list(text: Column) -> Column:
     """JSON or Python-literal list-of-objects text as ``array<map<string,string>>``."""
-    return F.from_json(literal_to_json(text), "array<map<string,string>>", JSON_OPTIONS)
+    return F.from_json(quoted_literal_to_json(text), "array<map<string,string>>", JSON_OPTIONS)
 
 
 def nutrient_value(values: Column, key: str) -> Column:

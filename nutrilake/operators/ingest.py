@@ -66,8 +66,11 @@ def limit_lines(dump: DataFrame, size: int = 0, cap: int = 0) -> DataFrame:
 
 
 def ingest_limit(dump: DataFrame, size: int = 0, cap: int = 0) -> DataFrame:
-    """Raw rows of the first lines allowed by ``size`` and ``cap``."""
-    return ingest_dump(limit_lines(dump, size, cap))
+    """Raw rows of the first lines allowed by ``size`` and ``cap``.
+
+    The limit leaves its lines in one partition; they are spread again to be parsed.
+    """
+    return ingest_dump(limit_lines(dump, size, cap).repartition("line_no"))
 
 
 def _modified_seconds(doc: Column) -> Column:

@@ -15,8 +15,11 @@ from nutrilake.operators import ingest as I
 from nutrilake.operators import approx as A
 from nutrilake.operators import clustering as K
 from nutrilake.operators import edits as X
+from nutrilake.operators import grade_model as G
+from nutrilake.operators import profiles as P
 from nutrilake.operators import reports as R
 from nutrilake.operators import sampling as S
+from nutrilake.operators import trends as T
 from nutrilake.plans import jobs as J
 from nutrilake.session import work_dir
 from nutrilake.sources.dump import read_dump, read_edits, read_table
@@ -177,7 +180,35 @@ def cluster_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.kmeans_fit(_features(spark, tables_dir))
+    out = work_dir(spark, "kmeans_fit")
+    return store_and_read_back(K.kmeans_fit(_features(spark, tables_dir), model_path=f"{out}/model"), f"{out}/centroids")
+
+
+def predict_missing_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.predict_missing_grades(_features(spark, tables_dir), work_dir(spark, "grade_model"))
+
+
+def score_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = tables_dir.rstrip("/")
+    out = J.score_products_job(spark, f"{base}/processed_products.parquet", f"{base}/food_dump.parquet", work_dir(spark, "score_new_products"))
+    return read_stored(spark, out["comparison"])
+
+
+# Profiles.
+def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.describe_numbers(_processed(spark, tables_dir))
+
+
+def implausible_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.implausible_nutrients(_raw(spark, tables_dir))
+
+
+def ingredient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.ingredient_profile(_processed(spark, tables_dir))
+
+
+def additive_mixtures(spark: SparkSession, tables_dir: str, min_share: float = 0.01, min_count: int = 10) -> DataFrame:
+    return P.additive_mixtures(_processed(spark, tables_dir), min_share, min_count)
 
 
 # Change feed.
@@ -234,6 +265,17 @@ def current_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFram
     return R.grade_distribution(E.enrich_products(current.drop("version_at")))
 
 
+def update_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = tables_dir.rstrip("/")
+    out = J.update_products_job(spark, f"{base}/food_dump.parquet", f"{base}/product_edits.parquet", work_dir(spark, "update_product_table"))
+    return read_stored(spark, out["daily_balance"])
+
+
+def nutrition_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trends = T.nutrition_trends(_dump(spark, tables_dir), _edits(spark, tables_dir))
+    return store_and_read_back(trends, work_dir(spark, "nutrition_trends"))
+
+
 # Approximate aggregates and sampling.
 def approx_additive_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_additive_frequency(_processed(spark, tables_dir))

@@ -8,14 +8,17 @@ folders; other targets are catalog table names.  Counts come from
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.operators import clustering as K
+from nutrilake.operators import edits as X
 from nutrilake.operators import enrich as E
 from nutrilake.operators import ingest as I
 from nutrilake.operators import reports as R
-from nutrilake.sources.dump import read_dump
+from nutrilake.operators import trends as T
+from nutrilake.sources.dump import read_dump, read_edits
 from nutrilake.sources.tables import read_stored, write_stored
 
 REPORTS = {
@@ -152,6 +155,37 @@ def train_job(spark: SparkSession, processed_source: str, out_dir: str, k: int =
     return out
 
 
+def score_products_job(spark: SparkSession, processed_source: str, dump_path: str, out_dir: str, k: int = 5) -> dict[str, str]:
+    """Train and store the cluster model, then assign a new export's products with the stored model.
+
+    Also stores the centroids, the assignments and a comparison of the training and the new products.
+    """
+    out = {name: _target(out_dir, name) for name in ["model", "centroids", "assignments", "comparison"]}
+    trained = K.ml_features(read_stored(spark, processed_source))
+    write_stored(K.kmeans_fit(trained, k=k, model_path=out["model"]), out["centroids"])
+    model = PipelineModel.load(out["model"])
+    new = K.ml_features(E.enrich_products(I.ingest_dump(read_dump(spark, dump_path))))
+    write_stored(model.transform(new), out["assignments"])
+    new = read_stored(spark, out["assignments"]).drop("centroid_id", "distance")
+    write_stored(K.compare_populations(model, read_stored(spark, out["centroids"]), trained, new), out["comparison"])
+    return out
+
+
+def update_products_job(spark: SparkSession, dump_path: str, edits_path: str, out_dir: str) -> dict[str, str]:
+    """Apply the change feed: store current products, quarantined edits and the balance of each day.
+
+    Every table is replaced, so a second run over the same input leaves the same tables.
+    """
+    out = {name: _target(out_dir, name) for name in ["products", "steps", "quarantined_edits", "daily_balance"]}
+    dump, edits = read_dump(spark, dump_path), read_edits(spark, edits_path)
+    write_stored(X.apply_product_edits(dump, edits), out["products"])
+    write_stored(T.product_steps(dump, edits), out["steps"])
+    steps = read_stored(spark, out["steps"])
+    write_stored(steps.filter("reason IS NOT NULL"), out["quarantined_edits"])
+    write_stored(T.daily_balance(steps), out["daily_balance"])
+    return out
+
+
 def refresh_catalogue_job(spark: SparkSession, dump_path: str, out_dir: str, dump_format: str = "parquet") -> dict:
     """Full refresh: export, raw, processed, reports, clustering and assignments."""
     counts = ingest_and_enrich_job(spark, dump_path, out_dir, dump_format)
