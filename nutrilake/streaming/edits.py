@@ -12,13 +12,14 @@ The current table is the start table compacted with those changes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pyspark.errors import AnalysisException
-
+from nutrilake.functions.documents import keep_rows
 from nutrilake.operators.clustering import ml_features, product_clusters
-from nutrilake.operators.edits import effective_edits, start_rows
+from nutrilake.operators.edits import effective_edits, parse_payloads, start_rows
 from nutrilake.operators.enrich import enrich_products
 from nutrilake.schemas import EDIT_SCHEMA, PROCESSED_FIELDS, RAW_FIELDS
 
@@ -100,17 +101,16 @@ def run_product_stream(
 
     Writes ``start`` (the export's product table, once), ``changes`` (winning
     raw version of each changed barcode, one folder per micro-batch) and,
-    with ``enrich``, ``processed_start`` and ``processed_changes``.  Runs
-    every available file and stops; run it again to pick up new files.
+    with ``enrich``, ``processed_start`` and ``processed_changes``.  Edits with
+    broken payloads go to ``quarantined_edits``.  Runs every available file and
+    stops; run it again to pick up new files.
     """
     start_path = f"{out_dir}/start"
     if not _exists(spark, start_path):
-        start = _start_versions(dump)
-        start.write.mode("overwrite").parquet(start_path)
-        if enrich:
-            _enriched(spark.read.parquet(start_path)).write.mode("overwrite").parquet(
-                f"{out_dir}/processed_start"
-            )
+        _start_versions(dump).write.mode("overwrite").parquet(start_path)
+    # Looked up on its own, since a run may have stopped between the two writes.
+    if enrich and not _exists(spark, f"{out_dir}/processed_start"):
+        _enriched(spark.read.parquet(start_path)).write.mode("overwrite").parquet(f"{out_dir}/processed_start")
 
     stream = _latest(_versions(effective_edits(read_feed(spark, source, max_files_per_trigger))))
 
@@ -131,6 +131,21 @@ def run_product_stream(
         .start()
     )
     query.awaitTermination()
+    _quarantine(read_feed(spark, source, max_files_per_trigger), f"{out_dir}/quarantined_edits", f"{checkpoint.rstrip('/')}-quarantine")
+
+
+def _quarantine(feed: DataFrame, path: str, checkpoint: str) -> None:
+    """Append writes whose payload is missing or cannot load, with the reason, to the table at ``path``."""
+    broken = keep_rows(parse_payloads(feed), F.col("payload_reason").isNotNull())
+    rows = broken.select(*EDIT_SCHEMA.names, F.col("payload_reason").alias("reason"))
+    stream = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
+
+
+def quarantined_edits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The edits that ``run_product_stream`` set aside, each once, with the reason."""
+    schema = StructType([*EDIT_SCHEMA.fields, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/quarantined_edits").dropDuplicates(["edit_id"])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -178,26 +193,27 @@ def run_hourly_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Edits per event-time hour and action, with a one-hour watermark.
+    """Count edits per event-time hour and action, with a one-hour watermark.
 
-    Each window is appended once the watermark passes its end, so the
-    output is final; edits behind the watermark are dropped by Spark.  Spark
-    advances the watermark between micro-batches, so which edits count as
-    late depends on batch boundaries; ``edits.edit_counts_hourly`` gives the
-    per-edit definition for batch recomputation.
+    Each micro-batch stores the counts it changed under ``out_dir``; Spark
+    forgets an hour once the watermark has passed it.  Spark advances the
+    watermark between micro-batches, so which edits count as late depends on
+    batch boundaries; ``edits.edit_counts_hourly`` gives the per-edit
+    definition for batch recomputation.
     """
-    feed = read_feed(spark, source, max_files_per_trigger)
+    feed = read_feed(spark, source, max_files_per_trigger).select("edit_id", "action", "edited_at")
     deduped = feed.withWatermark("edited_at", "1 hour").dropDuplicatesWithinWatermark(["edit_id"])
-    counts = deduped.groupBy(F.window("edited_at", "1 hour"), "action").agg(
-        F.count("*").alias("edit_count")
-    )
-    out = counts.select(F.col("window.start").alias("window_start"), "action", "edit_count")
-    query = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    counts = deduped.groupBy(F.window("edited_at", "1 hour"), "action").agg(F.count("*").alias("edit_count"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("window.start").alias("window_start"), "action", "edit_count")
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    stream = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
+
+
+def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest counts that ``run_hourly_counts`` stored, hours still open included."""
+    # An hour's count only grows, so its greatest one is the latest.
+    return spark.read.parquet(out_dir).groupBy("window_start", "action").agg(F.max("edit_count").alias("edit_count"))

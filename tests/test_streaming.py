@@ -36,3 +36,5 @@ def test_stream_equals_batch_with_restart(spark, data_root):
     # A third run with no new files changes nothing.
     S.run_product_stream(spark, dump, f"{base}/feed", f"{base}/tables", f"{base}/checkpoint")
     assert _rows(S.current_products(spark, f"{base}/tables")) == _rows(batch)
+    quarantined = S.quarantined_edits(spark, f"{base}/tables").select("edit_id", "code", "reason")
+    assert _rows(quarantined) == _rows(X.edit_payload_rejects(feed))
