@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from nutrilake.llm.words import LOWER, NOT_ALPHANUMERIC, Words, slices
 
@@ -46,8 +47,8 @@ class Phrases:
             groups.append((grams, np.searchsorted(owners[:, 0], np.arange(len(grams) + 1)), owners[:, 1]))
         self.groups = groups
 
-    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]]:
-        """For each phrase length: (phrase, first word) of every occurrence, the length, and the phrases' items."""
+    def index(self, words: Words) -> tuple[np.ndarray, np.ndarray, int]:
+        """Postings ``term * width + position`` in order, where each term's begin, and the width."""
         hashes = words.hashes()
         term = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         position = np.flatnonzero(self.vocabulary[term] == hashes)
@@ -56,7 +57,11 @@ class Phrases:
         order = np.argsort(term, kind="stable")
         lists = np.searchsorted(term[order], np.arange(len(self.vocabulary) + 1))
         width = len(hashes) + PHRASE_WORDS + 1
-        postings = term[order] * width + position[order]
+        return term[order] * width + position[order], lists, width
+
+    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]]:
+        """For each phrase length: (phrase, first word) of every occurrence, the length, and the phrases' items."""
+        postings, lists, width = self.index(words)
         frequency = np.diff(lists)
         text = words.rows()
         for grams, bounds, owners in self.groups:
@@ -66,7 +71,7 @@ class Phrases:
             phrase = np.repeat(np.arange(len(grams)), frequency[rarest])
             within = np.arange(len(phrase)) - np.repeat(np.cumsum(frequency[rarest]) - frequency[rarest], frequency[rarest])
             start = postings[np.repeat(lists[rarest], frequency[rarest]) + within] % width - rarity[phrase, 0]
-            keep = (start >= 0) & (start + length <= len(hashes))
+            keep = (start >= 0) & (start + length <= len(text))
             phrase, start = phrase[keep], start[keep]
             for k in range(1, length):
                 offset = rarity[phrase, k]
@@ -77,6 +82,41 @@ class Phrases:
             keep = text[start] == text[start + length - 1]
             yield phrase[keep], start[keep], length, bounds, owners
 
+    def near(self, words: Words, percent: int, slack: int) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, first word, words found, phrase length) of the best near occurrence of each item in each text.
+
+        A phrase with at most m words missing holds one of its m + 1 rarest
+        words, so only their postings, shifted by up to ``slack``, are tried.
+        """
+        postings, lists, width = self.index(words)
+        frequency = np.diff(lists)
+        rows = words.rows()
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for grams, bounds, owners in self.groups:
+            length = grams.shape[1]
+            needed = -(-percent * length // 100)
+            rarity = np.argsort(frequency[grams], axis=1, kind="stable")
+            for k in range(length - needed + 1):
+                term = grams[np.arange(len(grams)), rarity[:, k]]
+                times = frequency[term]
+                phrase = np.repeat(np.arange(len(grams)), times)
+                within = np.arange(len(phrase)) - np.repeat(np.cumsum(times) - times, times)
+                at = postings[np.repeat(lists[term], times) + within] % width
+                for shift in range(-slack, slack + 1):
+                    start, low, high = at - rarity[phrase, k] + shift, words.first[rows[at]], words.first[rows[at] + 1]
+                    found = np.zeros(len(phrase), np.int64)
+                    for offset in range(length):
+                        key = grams[phrase, offset] * width
+                        left, right = np.clip(start + offset - slack, low, high), np.clip(start + offset + slack + 1, low, high)
+                        found += np.searchsorted(postings, key + right) > np.searchsorted(postings, key + left)
+                    for i in np.flatnonzero(found >= needed):
+                        score = (-int(found[i] * 100 // length), int(max(start[i], low[i]) - low[i]), length, int(found[i]))
+                        for item in owners[bounds[phrase[i]] : bounds[phrase[i] + 1]]:
+                            pair = (int(rows[at[i]]), int(item))
+                            best[pair] = min(best.get(pair, score), score)
+        for (text, item), (_, first, length, count) in sorted(best.items()):
+            yield text, item, first, count, length
+
 
 def _parts(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
     """The benchmark in parts of bounded size, one at a time."""
@@ -158,6 +198,40 @@ def _annotate(part: pa.RecordBatch, kept: list[str], phrases: Phrases) -> pa.Rec
     return pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(words.counts, pa.int64()), lists, items], [*kept, "n_words", "spans", "items"])
 
 
+def near_matches(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS, percent: int = 80, slack: int = 2) -> DataFrame:
+    """Benchmark items of which a document holds an altered phrase: doc_id, item_id, start, n_found, n_phrase.
+
+    A phrase is near a place when at least ``percent`` of its words occur
+    within ``slack`` words of where they would stand.  Each document and item
+    has one row, for its best phrase: start is the place's first word, n_found
+    how many of the phrase's n_phrase words are there.  Exact phrases are near
+    as well.  Null and empty texts, and items without an id or a word, match
+    nothing; other columns are ignored.
+    """
+    texts = documents.select("doc_id", "text")
+    kinds = [T.StructField("doc_id", texts.schema["doc_id"].dataType), T.StructField("item_id", benchmark.schema["item_id"].dataType)]
+    schema = T.StructType([*kinds, *[T.StructField(c, T.IntegerType()) for c in ["start", "n_found", "n_phrase"]]])
+    out = texts.sparkSession.createDataFrame([], schema)
+
+    def look_up(phrases):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text", INDEX_BYTES):
+                    words = Words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
+                    if len(words.start) and len(phrases.value.vocabulary):
+                        ids = part.column("doc_id").to_pylist()
+                        found = [(ids[t], phrases.value.items[i], *rest) for t, i, *rest in phrases.value.near(words, percent, slack)]
+                        if found:
+                            yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=schema.names), to_arrow_schema(schema), preserve_index=False)
+
+        return run
+
+    for part in _parts(benchmark):
+        phrases = texts.sparkSession.sparkContext.broadcast(Phrases(part, size))
+        out = out.unionByName(texts.mapInArrow(look_up(phrases), schema))
+    return out
+
+
 def contamination(hits: DataFrame) -> DataFrame:
     """``hits`` with n_hit, the words inside benchmark phrases, and contaminated: at least one word in twenty is hit."""
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])

@@ -44,3 +44,32 @@ def test_without_benchmark_or_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {(r.doc_id, r.n_words, len(r.spans)) for r in D.benchmark_hits(documents, none).collect()} == {(1, 2, 0), (2, 0, 0)}
     assert D.benchmark_hits(documents.limit(0), none).collect() == []
+
+
+def near(text, items, percent=80, slack=2, size=13):
+    words, found = split(text), {}
+    for item, passage in items:
+        own = split(passage)
+        n = min(size, len(own))
+        for i in range(len(own) - n + 1 if own else 0):
+            for start in range(-n - slack, len(words) + slack):
+                count = sum(own[i + o] in words[max(start + o - slack, 0) : max(start + o + slack + 1, 0)] for o in range(n))
+                if 100 * count >= percent * n:
+                    found[item] = max(found.get(item, 0), count)
+    return found
+
+
+def test_near_matches_equal_a_scan_of_every_place(spark, texts):
+    items = [*enumerate(texts(6, 20, seed=6)), (50, None)]
+    r = random.Random(2)
+    bodies = [None, "", "?"]
+    for _, passage in items[:6] * 3:
+        words = passage.split()
+        for _ in range(r.randrange(4)):
+            words[r.randrange(len(words))] = "altered"
+        words.insert(r.randrange(len(words)), "inserted")
+        bodies.append(" ".join(["before"] * r.randrange(3) + words))
+    documents = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
+    rows = D.near_matches(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(d, i): n for d, t in enumerate(bodies) for i, n in near(t, items).items()}
+    assert want and {(r.doc_id, r.item_id): r.n_found for r in rows} == want and len(rows) == len(want)
