@@ -106,7 +106,8 @@ def ingredient_profile(processed: DataFrame) -> DataFrame:
     A product counts once for an ingredient, at its first position in the list.
     """
     items = F.transform(parse_object_list(F.col("ingredients")), lambda e: e["id"])
-    rows = processed.select("health_score", "is_ultra_processed", F.posexplode(items).alias("place", "ingredient_id"), items.alias("items"))
+    lists = processed.select("health_score", "is_ultra_processed", items.alias("items"))
+    rows = lists.select("*", F.posexplode("items").alias("place", "ingredient_id"))
     first = F.array_position("items", F.col("ingredient_id")) == F.col("place") + 1
     grouped = rows.filter((F.col("ingredient_id") != "") & first).groupBy("ingredient_id").agg(
         F.count("*").alias("product_count"),
