@@ -1,9 +1,10 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join over the distinct lines: a line's tokens are its
-runs of five words, ordered by rarity.  Lines that share a token in their
-prefixes are candidates; lengths and the places of the first shared token rule
-most of them out, and the Jaccard similarity of the rest is computed.
+runs of five words, or all its words if it has fewer, ordered by rarity.  Lines
+that share a token in their prefixes are candidates; lengths and the places of
+the first shared token rule most of them out, and the Jaccard similarity of the
+rest is computed.
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def split_lines(part: pa.RecordBatch, size: int = TOKEN_WORDS) -> Sets:
     document = pc.list_parent_indices(lines)
     number = pa.array(_within(pc.list_value_length(lines).to_numpy()), pa.int32())
     ids = pa.RecordBatch.from_arrays([part.column("doc_id").take(document), number], ["doc_id", "line"])
-    return run_sets(ids, Words(lines.flatten(), WHITE_SPACE, lower=True), size, False)
+    return run_sets(ids, Words(lines.flatten(), WHITE_SPACE, lower=True), size, True)
 
 
 def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -117,8 +118,9 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Lines are in the order of doc_id and then of their place.  A line goes if a
     line before it, itself removed or not, has a Jaccard similarity of at least
-    ``percent`` over runs of five words, A-Z in lower case.  Lines of fewer
-    words never match; neither do documents without doc_id.
+    ``percent`` over runs of five words, A-Z in lower case.  A line of fewer words
+    goes if it has the same words as an earlier one.  Lines without words never
+    match; neither do documents without doc_id.
     """
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
     fields = [texts.schema["doc_id"], T.StructField("line", T.IntegerType())]

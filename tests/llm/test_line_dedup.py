@@ -9,7 +9,7 @@ from tests.llm.conftest import ODD_TEXTS
 
 def tokens(line):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line))
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
 @pytest.mark.parametrize("tile, chunk", [(25, 50), (2048, 2_000_000)])
@@ -18,7 +18,7 @@ def test_lines_equal_a_scan_of_earlier_lines(spark, texts, monkeypatch, tile, ch
     monkeypatch.setattr(line_dedup, "CHUNK", chunk)
     r = random.Random(4)
     lines = [t.replace("\n", " ") for t in texts(400, 70, seed=6)]
-    bodies = ["\n".join(r.choice(lines) for _ in range(r.randint(1, 5))) + r.choice(["", "\n", "\n\nyes"]) for _ in range(150)] + ODD_TEXTS
+    bodies = ["\n".join(r.choice(lines) for _ in range(r.randint(1, 5))) + r.choice(["", "\n", "\n\nyes", "\nYes", "\nyes and  no", "\none two three four"]) for _ in range(150)] + ODD_TEXTS
     earlier, want = [], {}
     for i, body in enumerate(bodies):
         kept = []
