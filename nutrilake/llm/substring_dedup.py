@@ -31,7 +31,6 @@ PASSAGE_WORDS = 35
 GATHERED = 2_000_000
 LOOKUP = 500_000
 LEAST_LOOKUPS = 256
-NO_ID = -(1 << 63)
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
@@ -118,7 +117,7 @@ def _repeats(texts: DataFrame, probe: Callable[[pa.RecordBatch], Probe], bits: i
     dealt = texts.mapInArrow(run, "lookup long, keys binary, ask binary, documents binary, places binary")
     # Answers of a task to itself need no company: they are spread by their content.
     spread = F.when(F.col("lookup") < 0, F.xxhash64("documents", "places")).otherwise(0)
-    return dealt.groupBy("lookup", spread.alias("spread")).applyInArrow(_answer(np.uint32 if short else np.uint64), "document long, place int").groupBy("document").agg(F.collect_list("place").alias("places"))
+    return dealt.groupBy("lookup", spread.alias("spread")).applyInArrow(_answer(np.uint32 if short else np.uint64), "document long, place int").groupBy("document").agg(F.collect_set("place").alias("places"))
 
 
 def _blocks(size: int) -> Callable[[pa.RecordBatch], Probe]:
@@ -143,6 +142,9 @@ def _around(block: int, size: int) -> Callable[[pa.RecordBatch], Probe]:
         places = part.column("places")
         row = np.repeat(np.arange(part.num_rows), places.value_lengths().to_numpy())
         at = words.first[row] + places.flatten().to_numpy()
+        # Rows whose hashes collide share their places, which may lie beyond the shorter text.
+        inside = at + block <= words.first[row + 1]
+        row, at = row[inside], at[inside]
         near = np.zeros(len(words.start) + size + 1, np.int64)
         np.add.at(near, np.maximum(at + block - size, words.first[row]), 1)
         np.add.at(near, at + 1, -1)
@@ -166,6 +168,7 @@ def _removal(size: int, kept: list[str]):
                 for row in range(part.num_rows):
                     a, b = int(words.first[row]), int(words.first[row + 1])
                     start = np.sort(places[row].values.to_numpy()) if places[row].is_valid else np.zeros(0, np.int32)
+                    start = start[start + size <= b - a]
                     cut = np.flatnonzero(np.diff(start) > size)
                     own = [(int(s), int(e) + size) for s, e in zip(start[np.append(0, cut + 1)], start[np.append(cut, -1)])] if len(start) else []
                     spans.append([{"start": s, "end": e} for s, e in own])
@@ -189,22 +192,22 @@ def repeated_passages(documents: DataFrame, size: int = PASSAGE_WORDS) -> DataFr
     spans are the (start, end) word ranges covered by runs of ``size`` words
     that also start anywhere else in the corpus, the same document included.
     kept_text has the other words, joined by single spaces.  Words are runs of
-    characters other than ASCII white space; null texts have none.  doc_id is a
-    whole number; a document without one is compared but stays whole.  Input
-    columns of these names are replaced.  Runs are compared by 64-bit hashes,
-    after a match of their blocks.
+    characters other than ASCII white space; null texts have none.  Rows may
+    share a doc_id or have none.  Input columns of these names are replaced.
+    Runs are compared by 64-bit hashes, after a match of their blocks, and rows
+    are told apart by a 64-bit hash of doc_id and text.
     """
     checkpoint_base(documents.sparkSession)
     out = documents.drop("n_words", "spans", "kept_text")
     block = (size + 1) // 2
     # Both joins below take this frame as it is, so that Spark shuffles the texts once.
-    texts = out.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    texts = out.withColumn("document", F.xxhash64("doc_id", "text"))
     # Words take up six bytes or so; the number of lookups only sets how many hashes each one holds.
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(LEAST_LOOKUPS, total // 6 // LOOKUP).bit_length() - 1
     blocks = _repeats(texts, _blocks(block), bits, True)
     near = _repeats(texts.join(blocks, "document"), _around(block, size), bits, False)
-    joined = texts.join(near.filter(F.col("document") != NO_ID), "document", "left").drop("document")
+    joined = texts.join(near, "document", "left").drop("document")
     kept = out.columns
     fields = [*out.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS), T.StructField("kept_text", T.StringType())]
     return joined.mapInArrow(_removal(size, kept), T.StructType(fields))

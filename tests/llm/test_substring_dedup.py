@@ -32,4 +32,12 @@ def test_empty_table_and_missing_ids(spark):
     assert S.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = " ".join(map(str, range(50)))
     rows = spark.createDataFrame([(None, text), (None, text), (3, text)], "doc_id long, text string")
-    assert sorted((x.doc_id or 0, x.kept_text) for x in S.repeated_passages(rows).collect()) == [(0, text), (0, text), (3, "")]
+    assert sorted((x.doc_id or 0, x.kept_text) for x in S.repeated_passages(rows).collect()) == [(0, ""), (0, ""), (3, "")]
+
+
+@pytest.mark.parametrize("doc_id", [None, 3])
+def test_different_texts_that_share_an_id_or_have_none(spark, doc_id):
+    passage = " ".join(map(str, range(50)))
+    own = " ".join(f"w{i}" for i in range(300))
+    rows = spark.createDataFrame([(doc_id, f"{own} {passage}"), (doc_id, f"{passage} end"), (doc_id, "short")], "doc_id long, text string").coalesce(1)
+    assert sorted(x.kept_text for x in S.repeated_passages(rows).collect()) == ["end", "short", own]
