@@ -15,3 +15,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_root):
         before = docs.count()
     mixed = corpus_pipeline.run(spark, folder).collect()
     assert 0 < len(mixed) <= before and all(r.taken == r["size"] * r.copies > 0 or r["size"] == 0 for r in mixed)
+
+
+def test_exact_copies_with_short_lines_leave_no_stub(spark):
+    text = "The end\n\none two three four five six seven\nby A. Writer"
+    rows = [(1, text, len(text)), (2, text, len(text)), (3, f"{text}\nmore", len(text) + 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text.strip() for r in corpus_pipeline.drop_seen_lines(spark, docs, "").collect()} == {1: text, 3: "more"}
