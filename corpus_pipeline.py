@@ -33,9 +33,18 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class whose runs of five words overlap by 80 percent."""
-    others = ngram_classes(docs, size=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class whose runs of five words overlap by 80 percent: the one with the smallest doc_id.
+
+    Rows may share a doc_id or have none; those without come last.  Equal rows count as one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_key", key)
+    classes = ngram_classes(keyed.select(F.col("_key").alias("doc_id"), "text"), size=5, percent=80)
+    keys = classes.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("times"), F.min("component_id").alias("least"))
+    marked = keys.select("_key", "times", (F.col("_key") == F.col("least")).alias("kept")).filter("times > 1 or not kept").checkpoint()
+    single = keyed.join(marked, "_key", "left_anti")
+    repeated = keyed.join(marked.filter("kept"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def group_sets(texts: DataFrame, split: Split, id_fields: list[T.StructField], s
     context = texts.sparkSession.sparkContext
     names = [f.name for f in id_fields]
     columns = [T.StructField("fp", T.LongType()), T.StructField("n", T.LongType()), T.StructField("segment", T.IntegerType()), T.StructField("cells", T.BinaryType()), T.StructField("counts", T.BinaryType())]
-    counted = texts.mapInArrow(_count(split), T.StructType([*id_fields, *columns])).checkpoint()
+    counted = texts.mapInArrow(_count(split), T.StructType([*(T.StructField(f.name, f.dataType) for f in id_fields), *columns])).checkpoint()
     ids = counted.filter("segment is null").select(*names, "fp", "n")
     segments = counted.filter("segment is not null").select("segment", "cells", "counts").groupBy("segment").applyInArrow(_add_up, "segment int, rarity binary, total long").collect()
     table = np.zeros((1 << (CELL_BITS - SEGMENT_BITS), 1 << SEGMENT_BITS), np.uint8)

@@ -22,3 +22,11 @@ def test_exact_copies_with_short_lines_leave_no_stub(spark):
     rows = [(1, text, len(text)), (2, text, len(text)), (3, f"{text}\nmore", len(text) + 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     assert {r.doc_id: r.text.strip() for r in corpus_pipeline.drop_seen_lines(spark, docs, "").collect()} == {1: text, 3: "more"}
+
+
+def test_one_row_of_each_class_stays_when_rows_share_an_id_or_have_none(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, a), (1, a), (1, f"{a} end"), (None, a), (2, b), (None, b), (None, c), (None, c), (None, f"{c} end"), (3, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (1, "a"), (2, "b"), (3, "a")]
