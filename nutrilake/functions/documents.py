@@ -33,18 +33,14 @@ def with_document(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:
     text is therefore parsed as the first element of an array whose second and
     last one is a hash of the text: anything after the value breaks that form.
 
-    The parse has a projection of its own, and the task's partition id beside
-    it keeps Catalyst from substituting it into later filters and projections,
-    so each line is parsed once.
+    The task's partition id beside the document keeps Catalyst from moving
+    later filters below this projection, where each of their many uses of the
+    document would read it out of the array again.
     """
     seal = F.sha2(F.col(text_col), 256)
-    parsed = df.select(
-        "*",
-        F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), seal, F.lit('"]'))).alias("_sealed"),
-        F.spark_partition_id().alias("_task"),
-    )
+    parsed = df.withColumn("_sealed", F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), seal, F.lit('"]'))))
     whole = F.try_variant_get("_sealed", "$[2]", "variant").isNull() & (F.try_variant_get("_sealed", "$[1]", "string") == seal)
-    return parsed.withColumn(out, F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))).drop("_sealed")
+    return parsed.select(*df.columns, F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant")).alias(out), F.spark_partition_id().alias("_task"))
 
 
 def keep_rows(parsed: DataFrame, condition: Column) -> DataFrame:
@@ -140,19 +136,11 @@ def _absent_default(value: Column, present: Column, default: Column) -> Column:
 
 
 def _ingredients_json(value: Column) -> Column:
-    def keep(element: Column) -> Column:
-        parts = []
-        for key in INGREDIENT_KEYS:
-            v = F.try_variant_get(element, f"$.{key}", "variant")
-            parts.append(
-                F.when(v.isNull(), F.lit(""))
-                .otherwise(F.try_variant_get(element, f"$.{key}", "string"))
-                .alias(key)
-            )
-        return F.struct(*parts)
-
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return F.to_json(F.transform(elements, keep), {"ignoreNullFields": "false"})
+    """The kept fields of each ingredient as JSON text, values of any type as they are; absent ones are empty text."""
+    kept = ", ".join(f"{key}: variant" for key in INGREDIENT_KEYS)
+    elements = F.try_variant_get(value, "$", f"array<struct<{kept}>>")
+    absent = F.parse_json(F.lit('""'))
+    return F.to_json(F.transform(elements, lambda e: F.struct(*[F.coalesce(e[key], absent).alias(key) for key in INGREDIENT_KEYS])))
 
 
 def raw_columns(doc: Column) -> list[Column]:

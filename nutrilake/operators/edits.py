@@ -15,9 +15,11 @@ from pyspark.sql.window import Window
 
 from nutrilake.functions import documents as D
 from nutrilake.functions.grades import resolve_grade
-from nutrilake.operators.ingest import latest_products
+from nutrilake.operators.ingest import latest_products, modified_seconds, parse_lines
 from nutrilake.operators.sequences import with_neighbour
 from nutrilake.schemas import RAW_FIELDS
+from nutrilake.session import work_dir
+from nutrilake.sources.tables import store_and_read_back
 
 # Edits arriving more than this long behind the feed's event-time high mark are late.
 LATENESS_MICROS = 3_600_000_000
@@ -200,43 +202,47 @@ def start_rows(dump: DataFrame) -> DataFrame:
     )
 
 
+def product_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every state that a barcode was given, as (code, order, deleted, text) with the document still as text.
+
+    ``order`` tells which state is the latest: any edit beats the export;
+    among edits (edited_at, edit_id) decides, among export lines
+    (last_modified_t, line_no).  Repeated deliveries give equal rows.
+    """
+    def order(edited: int, at: Column, number: str) -> Column:
+        return F.struct(F.lit(edited).alias("edited"), at.alias("at"), F.col(number).alias("number")).alias("order")
+
+    lines = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
+    modified = F.coalesce(modified_seconds(F.col("_doc")), F.lit(-(2**63)))
+    start = lines.select(D.raw_columns(F.col("_doc"))[0].alias("code"), order(0, modified, "line_no"), F.lit(False).alias("deleted"), F.col("line").alias("text"))
+    writes = F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull()
+    loaded = D.keep_rows(parse_payloads(edits), (F.col("action") == DELETE) | writes)
+    changes = loaded.select("code", order(1, F.unix_micros("edited_at"), "edit_id"), (F.col("action") == DELETE).alias("deleted"), F.col("payload").alias("text"))
+    return start.filter("code != ''").unionByName(changes)
+
+
+def latest_versions(versions: DataFrame, *keys: str) -> DataFrame:
+    """The latest of ``product_versions`` for each barcode and value of the other ``keys``.
+
+    ``max_by`` is combined in every task before the shuffle, so hot barcodes
+    and repeated deliveries add no skew, and documents are still plain text.
+    """
+    latest = versions.groupBy("code", *keys).agg(F.max_by(F.struct("order", "deleted", "text"), "order").alias("_v"))
+    return latest.select("code", *keys, "_v.*")
+
+
 def apply_product_edits(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """The product table after every edit: one row per barcode present at the end.
 
-    Start rows and effective edits are reduced per barcode with one
-    ``max_by`` on (is_edit, edited_at, edit_id): an aggregate combined in
-    every task before the shuffle, so hot barcodes and repeated deliveries
-    add no skew.  Only the winning payload per barcode survives the shuffle.
+    Only the winning document of each barcode is turned into columns.
     """
-    start = start_rows(dump).select(
-        "code",
-        F.struct(
-            F.lit(0).alias("p"),
-            F.lit(None).cast("timestamp").alias("t"),
-            F.lit(None).cast("long").alias("e"),
-        ).alias("_ord"),
-        F.lit(False).alias("_deleted"),
-        "_row",
-        "_version_at",
-    )
-    changes = effective_edits(edits).select(
-        "code",
-        F.struct(F.lit(1).alias("p"), F.col("edited_at").alias("t"), F.col("edit_id").alias("e")).alias(
-            "_ord"
-        ),
-        (F.col("action") == DELETE).alias("_deleted"),
-        "_row",
-        F.col("edited_at").alias("_version_at"),
-    )
-    both = start.unionByName(changes)
-    winner = both.groupBy("code").agg(
-        F.max_by(F.struct("_deleted", "_row", "_version_at"), F.col("_ord")).alias("_w")
-    )
-    alive = winner.filter(~F.col("_w._deleted"))
-    return alive.select(
-        *[F.col("_w._row")[c].alias(c) for c in RAW_FIELDS],
-        F.col("_w._version_at").alias("version_at"),
-    )
+    alive = latest_versions(product_versions(dump, edits)).filter(~F.col("deleted"))
+    at = F.col("order.at")
+    # Seconds outside the years 1 to 9999 are no time.
+    seconds = F.when(at.between(-62135596800, 253402300799), F.timestamp_seconds(at))
+    version_at = F.when(F.col("order.edited") == 1, F.timestamp_micros(at)).otherwise(seconds)
+    parsed = D.with_document(alive, "text")
+    return parsed.select(F.col("code").alias("id"), *D.raw_columns(F.col("_doc"))[1:], version_at.alias("version_at"))
 
 
 def grade_history(edits: DataFrame) -> DataFrame:
@@ -262,6 +268,8 @@ def grade_history(edits: DataFrame) -> DataFrame:
         (F.col("action") == DELETE).alias("_del"),
         F.when(F.col("action") != DELETE, grade).alias("_grade"),
     )
+    # Neighbours are looked up twice; the feed is parsed once.
+    rows = store_and_read_back(rows, work_dir(edits.sparkSession, "grade_steps"))
     rows = with_neighbour(
         rows, "code", "edited_at", "edit_id", F.struct("_del", "_grade"), "_prev"
     )
@@ -310,6 +318,7 @@ def field_changes(dump: DataFrame, edits: DataFrame) -> DataFrame:
         "code", "edit_id", "edited_at", "action", "editor", _field_texts(F.col("_row")).alias("_fields")
     )
     seq = start.unionByName(changes).withColumn("_edit_order", F.coalesce("edit_id", F.lit(-1)))
+    seq = store_and_read_back(seq, work_dir(edits.sparkSession, "field_changes"))
     seq = with_neighbour(
         seq, "code", "edited_at", "_edit_order", F.struct(F.col("_fields").alias("f")), "_before"
     )

@@ -73,7 +73,7 @@ def ingest_limit(dump: DataFrame, size: int = 0, cap: int = 0) -> DataFrame:
     return ingest_dump(limit_lines(dump, size, cap).repartition("line_no"))
 
 
-def _modified_seconds(doc: Column) -> Column:
+def modified_seconds(doc: Column) -> Column:
     """``last_modified_t`` as whole epoch seconds; null when absent or not numeric."""
     return F.try_variant_get(doc, "$.last_modified_t", "bigint")
 
@@ -81,21 +81,16 @@ def _modified_seconds(doc: Column) -> Column:
 def latest_products(dump: DataFrame) -> DataFrame:
     """One raw row per non-empty id: the most recently modified line, then the last.
 
-    Uses ``max_by`` over (last_modified_t, line_no), which Spark aggregates
-    partially before the shuffle, so an id repeated on many lines costs one
-    row per partition, not one task holding them all.
+    ``max_by`` over (last_modified_t, line_no) is aggregated partially before
+    the shuffle, so an id repeated on many lines costs one row per partition,
+    not one task holding them all.  Only the chosen lines become typed columns.
     """
     parsed = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
-    rows = parsed.select(
-        *D.raw_columns(F.col("_doc")),
-        "line_no",
-        _modified_seconds(F.col("_doc")).alias("_modified"),
-    )
-    rows = rows.filter(F.col("id") != "")
+    rows = parsed.select(D.raw_columns(F.col("_doc"))[0], "line", "line_no", modified_seconds(F.col("_doc")).alias("_modified"))
     order = F.struct(F.coalesce("_modified", F.lit(-(2**63))), F.col("line_no"))
-    row = F.struct(*[F.col(c) for c in RAW_FIELDS + ["line_no", "_modified"]])
-    best = rows.groupBy("id").agg(F.max_by(row, order).alias("_r"))
-    return best.select(*[F.col("_r")[c].alias(c) for c in RAW_FIELDS + ["line_no", "_modified"]])
+    best = rows.filter(F.col("id") != "").groupBy("id").agg(F.max_by(F.struct("line", "line_no", "_modified"), order).alias("_r"))
+    chosen = D.with_document(best.select("id", "_r.*"), "line")
+    return chosen.select("id", *D.raw_columns(F.col("_doc"))[1:], "line_no", "_modified")
 
 
 def dump_latest_products(dump: DataFrame) -> DataFrame:

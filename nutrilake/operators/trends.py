@@ -13,12 +13,12 @@ from pyspark.sql.window import Window
 
 from nutrilake.functions import documents as D
 from nutrilake.functions.numbers import pct_half_up
-from nutrilake.operators.edits import DELETE, distinct_edits, effective_edits, parse_payloads, start_rows, utc_day
+from nutrilake.operators.edits import DELETE, distinct_edits, latest_versions, parse_payloads, product_versions, utc_day
 from nutrilake.operators.enrich import enrich_products
 from nutrilake.operators.ingest import parse_lines
 from nutrilake.operators.reports import NUTRIENT_AVERAGES
 from nutrilake.operators.sequences import with_neighbour
-from nutrilake.schemas import NUTRIENTS, RAW_FIELDS
+from nutrilake.schemas import NUTRIENTS
 
 # The action of rows that stand for products the export held before any edit.
 START = "export"
@@ -60,35 +60,26 @@ def daily_balance(steps: DataFrame) -> DataFrame:
     return days.withColumn("_started", started).select("*", (F.col("_started") + grown).alias("product_count")).drop("_started")
 
 
-def _month(ts: Column) -> Column:
+def month_number(ts: Column) -> Column:
     """Months since the year 0 of a timestamp's UTC date."""
     day = utc_day(ts)
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def _month_end_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
+def month_end_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """Each barcode's enriched state at the end of every month that changed it, valid until month ``until``.
 
     Exported products have month 0.  Deleted and unnamed products have ``listed`` false.
     """
-    start = start_rows(dump).select(
-        "code", F.lit(0).alias("month"), F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("edit_id"), "_row"
-    )
-    changes = effective_edits(edits).select("code", _month(F.col("edited_at")).alias("month"), F.col("edited_at").alias("at"), "edit_id", "_row")
-    keys = ["code", "month", "at", "edit_id", "listed"]
-    rows = start.unionByName(changes).select(
-        *keys[:-1], F.col("_row.product_name").isNotNull().alias("listed"), *[F.col("_row")[c].alias(c) for c in RAW_FIELDS]
-    )
+    edited = F.col("order.edited") == 1
+    versions = product_versions(dump, edits).withColumn("month", F.when(edited, month_number(F.timestamp_micros("order.at"))).otherwise(0))
+    last = D.with_document(latest_versions(versions, "month").select("code", "month", "deleted", "text"), "text")
+    raw = last.select("code", "month", "deleted", *D.raw_columns(F.col("_doc")))
+    rows = raw.withColumn("listed", ~F.col("deleted") & F.col("product_name").isNotNull())
     # Enrichment leaves out unnamed rows, which are needed here as the end of the version before.
-    enriched = enrich_products(rows.fillna("", ["product_name"]), keep=keys)
-    state = F.struct(
-        "listed", "health_score", F.size("additives_list").alias("additives"), "is_ultra_processed", "is_bio", *NUTRIENTS
-    )
-    last = enriched.select("code", "month", "at", "edit_id", state.alias("state")).groupBy("code", "month").agg(
-        F.max_by("state", F.struct("at", "edit_id")).alias("state")
-    )
+    enriched = enrich_products(rows.fillna("", ["product_name"]), keep=["code", "month", "listed"])
     until = F.lead("month").over(Window.partitionBy("code").orderBy("month"))
-    return last.select("month", until.alias("until"), "state.*")
+    return enriched.select("code", "month", until.alias("until"), "listed", "health_score", F.size("additives_list").alias("additives"), "is_ultra_processed", "is_bio", *NUTRIENTS)
 
 
 def nutrition_trends(dump: DataFrame, edits: DataFrame) -> DataFrame:
@@ -97,11 +88,11 @@ def nutrition_trends(dump: DataFrame, edits: DataFrame) -> DataFrame:
     Versions are summed by the months they cover before they are spread over
     these months, so an untouched product costs one row, not one a month.
     """
-    first, last = edits.agg(F.min(_month(F.col("edited_at"))), F.max(_month(F.col("edited_at")))).first()
+    first, last = edits.agg(F.min(month_number(F.col("edited_at"))), F.max(month_number(F.col("edited_at")))).first()
     if first is None:
         first, last = 1, 0
     means = {"health_score": "avg_health_score", "additives": "avg_additives_count", **NUTRIENT_AVERAGES}
-    listed = _month_end_versions(dump, edits).filter("listed")
+    listed = month_end_versions(dump, edits).filter("listed")
     spans = listed.groupBy("month", "until").agg(
         F.count("*").alias("n"),
         F.count_if("is_ultra_processed").alias("ultra"),

@@ -75,6 +75,19 @@ def test_edge_lines(spark):
     assert rows[13].ecoscore_score is None
 
 
+def test_ingredient_values_keep_their_type(spark):
+    # Made-up values of every JSON type.
+    items = [
+        {"id": 5, "text": True, "vegan": {"by": ["a", 1.5, None]}, "vegetarian": -2.25e3},
+        {"text": "5", "vegan": None, "vegetarian": [], "percent": 3},
+        {"id": "", "text": "a \"b\" \u00e9\n", "vegan": False, "vegetarian": {}},
+    ]
+    dump = spark.createDataFrame([(1, json.dumps({"id": "1", "ingredients": items}))], "line_no bigint, line string")
+    kept = json.loads(I.ingest_dump(dump).first().ingredients)
+    assert kept == [{k: item.get(k, "") for k in ("id", "text", "vegan", "vegetarian")} for item in items]
+    assert kept[0]["text"] is True and kept[2]["vegan"] is False
+
+
 @pytest.mark.parametrize(
     "size,cap,expected",
     [(-1, 5, 0), (0, 5, 5), (3, 5, 3), (9, 5, 5), (0, 0, 10), (3, 0, 3)],
