@@ -27,6 +27,7 @@ LATENESS_MICROS = 3_600_000_000
 WRITE_ACTIONS = ["create", "update"]
 DELETE = "delete"
 
+_MINUTE = 60_000_000
 _HOUR = 3_600_000_000
 _DAY = 86_400_000_000
 
@@ -46,27 +47,28 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR)) * F.lit(_HOUR))
 
 
-def with_watermark(distinct: DataFrame) -> DataFrame:
+def with_watermark(distinct: DataFrame, earlier_high: int | None = None) -> DataFrame:
     """Add ``watermark``: greatest ``edited_at`` of edits received strictly earlier, less one hour.
 
-    This is a running maximum in ``received_at`` order.  Each hour of delivery
-    computes its own, and the maximum of all earlier hours, from a table with
-    one row per hour, is folded in.  The hour is a function of the row, so the
-    result does not depend on how the feed is partitioned.
+    This is a running maximum in ``received_at`` order.  Each minute of
+    delivery computes its own, and the maximum of all earlier minutes, from a
+    table with one row per minute, is folded in.  The minute is a function of
+    the row, so the result does not depend on how the feed is partitioned.
+    ``earlier_high`` is the greatest ``edited_at`` of batches before this one, in microseconds.
     """
     marked = distinct.withColumns({
         "_recv": F.unix_micros("received_at"),
         "_ev": F.unix_micros("edited_at"),
-        "_hour": F.floor(F.unix_micros("received_at") / F.lit(_HOUR)),
+        "_minute": F.floor(F.unix_micros("received_at") / F.lit(_MINUTE)),
     })
-    before = Window.partitionBy("_hour").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
-    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = marked.groupBy("_hour").agg(F.max("_ev").alias("_top")).select("_hour", F.max("_top").over(earlier).alias("_prior"))
-    joined = marked.withColumn("_local", F.max("_ev").over(before)).join(hours, "_hour")
-    high = F.greatest("_local", "_prior")
+    before = Window.partitionBy("_minute").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = marked.groupBy("_minute").agg(F.max("_ev").alias("_top")).select("_minute", F.max("_top").over(earlier).alias("_prior"))
+    joined = marked.withColumn("_local", F.max("_ev").over(before)).join(minutes, "_minute")
+    high = F.greatest("_local", "_prior", F.lit(earlier_high).cast("long"))
     return joined.withColumn(
         "watermark", F.when(high.isNotNull(), F.timestamp_micros(high - F.lit(LATENESS_MICROS)))
-    ).drop("_hour", "_recv", "_ev", "_local", "_prior")
+    ).drop("_minute", "_recv", "_ev", "_local", "_prior")
 
 
 def late_edits(edits: DataFrame) -> DataFrame:
@@ -79,17 +81,17 @@ def late_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def on_time_edits(edits: DataFrame) -> DataFrame:
+def on_time_edits(edits: DataFrame, earlier_high: int | None = None) -> DataFrame:
     """Distinct edits that are not late."""
-    marked = with_watermark(distinct_edits(edits))
+    marked = with_watermark(distinct_edits(edits), earlier_high)
     return marked.filter(
         F.col("watermark").isNull() | (F.col("edited_at") >= F.col("watermark"))
     ).drop("watermark")
 
 
-def edit_counts_hourly(edits: DataFrame) -> DataFrame:
+def edit_counts_hourly(edits: DataFrame, earlier_high: int | None = None) -> DataFrame:
     """Edits per UTC event-time hour and action, late edits dropped."""
-    ok = on_time_edits(edits.select("edit_id", "action", "edited_at", "received_at"))
+    ok = on_time_edits(edits.select("edit_id", "action", "edited_at", "received_at"), earlier_high)
     return ok.groupBy(utc_hour(F.col("edited_at")).alias("window_start"), "action").agg(
         F.count("*").alias("edit_count")
     )
@@ -202,6 +204,17 @@ def start_rows(dump: DataFrame) -> DataFrame:
     )
 
 
+def _version_order(edited: int, at: Column, number: str) -> Column:
+    return F.struct(F.lit(edited).alias("edited"), at.alias("at"), F.col(number).alias("number")).alias("order")
+
+
+def edit_versions(edits: DataFrame) -> DataFrame:
+    """The states that deletes and loadable writes give to barcodes, as in ``product_versions``."""
+    writes = F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull()
+    loaded = D.keep_rows(parse_payloads(edits), (F.col("action") == DELETE) | writes)
+    return loaded.select("code", _version_order(1, F.unix_micros("edited_at"), "edit_id"), (F.col("action") == DELETE).alias("deleted"), F.col("payload").alias("text"))
+
+
 def product_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """Every state that a barcode was given, as (code, order, deleted, text) with the document still as text.
 
@@ -209,16 +222,10 @@ def product_versions(dump: DataFrame, edits: DataFrame) -> DataFrame:
     among edits (edited_at, edit_id) decides, among export lines
     (last_modified_t, line_no).  Repeated deliveries give equal rows.
     """
-    def order(edited: int, at: Column, number: str) -> Column:
-        return F.struct(F.lit(edited).alias("edited"), at.alias("at"), F.col(number).alias("number")).alias("order")
-
     lines = D.keep_rows(parse_lines(dump), F.col("reason").isNull())
     modified = F.coalesce(modified_seconds(F.col("_doc")), F.lit(-(2**63)))
-    start = lines.select(D.raw_columns(F.col("_doc"))[0].alias("code"), order(0, modified, "line_no"), F.lit(False).alias("deleted"), F.col("line").alias("text"))
-    writes = F.col("action").isin(WRITE_ACTIONS) & F.col("payload_reason").isNull()
-    loaded = D.keep_rows(parse_payloads(edits), (F.col("action") == DELETE) | writes)
-    changes = loaded.select("code", order(1, F.unix_micros("edited_at"), "edit_id"), (F.col("action") == DELETE).alias("deleted"), F.col("payload").alias("text"))
-    return start.filter("code != ''").unionByName(changes)
+    start = lines.select(D.raw_columns(F.col("_doc"))[0].alias("code"), _version_order(0, modified, "line_no"), F.lit(False).alias("deleted"), F.col("line").alias("text"))
+    return start.filter("code != ''").unionByName(edit_versions(edits))
 
 
 def latest_versions(versions: DataFrame, *keys: str) -> DataFrame:

@@ -187,18 +187,6 @@ GROUP BY additive, t.n
 ORDER BY product_count DESC
 """
 
-ORGANIC_COMPARISON_SQL = """
-SELECT CASE WHEN is_bio THEN 'Bio' ELSE 'Non-Bio' END AS product_type,
-       CAST(count(*) AS BIGINT) AS product_count,
-       avg(health_score) AS avg_health_score,
-       avg(coalesce(len(additives_list), 0)) AS avg_additives_count,
-       CAST(count_if(is_ultra_processed) AS BIGINT) AS ultra_processed_count,
-       CAST((count_if(is_ultra_processed) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 100
-           AS ultra_processed_percentage
-FROM processed_products
-GROUP BY CASE WHEN is_bio THEN 'Bio' ELSE 'Non-Bio' END
-"""
-
 BRAND_GRADE_PROFILE_SQL = """
 WITH c AS (
   SELECT brands, nutriscore, count(*) AS product_count

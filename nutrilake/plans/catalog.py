@@ -23,7 +23,7 @@ from nutrilake.operators import trends as T
 from nutrilake.plans import jobs as J
 from nutrilake.session import work_dir
 from nutrilake.sources.dump import read_dump, read_edits, read_table
-from nutrilake.sources.tables import materialize, read_stored, store_and_read_back
+from nutrilake.sources.tables import materialize, read_stored, store_and_read_back, write_stored
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,11 +168,12 @@ def centroid_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.product_clusters(_features(spark, tables_dir), _centroids(spark, tables_dir))
+    assigned = K.product_clusters(_features(spark, tables_dir), _centroids(spark, tables_dir))
+    return store_and_read_back(assigned, work_dir(spark, "product_clusters"))
 
 
 def cluster_vs_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.cluster_vs_grade(product_clusters(spark, tables_dir))
+    return K.cluster_vs_grade(K.product_clusters(_features(spark, tables_dir), _centroids(spark, tables_dir)))
 
 
 def cluster_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,10 +225,6 @@ def late_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.late_edits(_edits(spark, tables_dir))
 
 
-def edit_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.edit_counts_hourly(_edits(spark, tables_dir))
-
-
 def editor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.editor_activity(_edits(spark, tables_dir))
 
@@ -253,18 +250,16 @@ def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_product_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.apply_product_edits(_dump(spark, tables_dir), _edits(spark, tables_dir))
+    """The current product table, stored beside the quarantined edits and read back."""
+    out, edits = work_dir(spark, "apply_product_edits"), _edits(spark, tables_dir)
+    write_stored(X.edit_payload_rejects(edits), f"{out}/quarantined_edits")
+    return store_and_read_back(X.apply_product_edits(_dump(spark, tables_dir), edits), f"{out}/products")
 
 
 def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.field_changes(_dump(spark, tables_dir), _edits(spark, tables_dir))
 
 
-def current_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = X.apply_product_edits(_dump(spark, tables_dir), _edits(spark, tables_dir))
-    return R.grade_distribution(E.enrich_products(current.drop("version_at")))
-
-
 def update_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = tables_dir.rstrip("/")
     out = J.update_products_job(spark, f"{base}/food_dump.parquet", f"{base}/product_edits.parquet", work_dir(spark, "update_product_table"))

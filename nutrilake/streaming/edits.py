@@ -12,17 +12,23 @@ The current table is the start table compacted with those changes.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from nutrilake.functions.documents import keep_rows
+from nutrilake.functions.documents import keep_rows, with_document
+from nutrilake.functions.grades import resolve_grade
+from nutrilake.functions.numbers import pct_half_up
+from nutrilake.operators import edits as E
 from nutrilake.operators.clustering import ml_features, product_clusters
 from nutrilake.operators.edits import effective_edits, parse_payloads, start_rows
 from nutrilake.operators.enrich import enrich_products
 from nutrilake.schemas import EDIT_SCHEMA, PROCESSED_FIELDS, RAW_FIELDS
 
+HOUR_MICROS = 3_600_000_000
+
 
 def _versions(changes: DataFrame) -> DataFrame:
     """Effective edits as (code, _ord, _deleted, _row, _version_at)."""
@@ -157,13 +163,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _compact(spark: SparkSession, start: str, changes: str, row: str) -> DataFrame:
-    base = spark.read.parquet(start)
+def _merged_up_to(spark: SparkSession, start: str) -> int:
+    """The last batch that a merged start table holds; -1 before the first merge."""
+    log = f"{start}-merges"
+    return spark.read.parquet(log).agg(F.max("batch")).first()[0] if _exists(spark, log) else -1
+
+
+def _latest_rows(spark: SparkSession, start: str, changes: str, row: str) -> DataFrame:
+    """The latest state of each barcode, deleted ones included, from the last merged table and the batches after it."""
+    merged = _merged_up_to(spark, start)
+    base = spark.read.parquet(start if merged < 0 else f"{start}-{merged}")
     if _exists(spark, changes):
-        base = base.unionByName(spark.read.parquet(changes).drop("batch"))
+        base = base.unionByName(spark.read.parquet(changes).filter(F.col("batch") > merged).drop("batch"))
     cols = ["_deleted", row] + (["_version_at"] if "_version_at" in base.columns else [])
-    latest = base.groupBy("code").agg(F.max_by(F.struct(*cols), F.col("_ord")).alias("_w"))
-    return latest.filter(~F.col("_w._deleted"))
+    return base.groupBy("code").agg(F.max_by(F.struct(*cols), F.col("_ord")).alias("_w"), F.max("_ord").alias("_ord"))
+
+
+def _compact(spark: SparkSession, start: str, changes: str, row: str) -> DataFrame:
+    return _latest_rows(spark, start, changes, row).filter(~F.col("_w._deleted"))
+
+
+def merge_batches(spark: SparkSession, out_dir: str) -> None:
+    """Fold the finished batches of ``run_product_stream`` into new start tables, so that reads need not go through them.
+
+    A merged table counts only once its log names it, and the log is written
+    last: after a crash the earlier table and all batches are still in use.
+    Deleted products stay as markers, which keep older edits from reviving them.
+    """
+    for start, changes, row in [("start", "changes", "_row"), ("processed_start", "processed_changes", "_prow")]:
+        start, changes = f"{out_dir}/{start}", f"{out_dir}/{changes}"
+        if not _exists(spark, changes) or not _exists(spark, start):
+            continue
+        last = spark.read.parquet(changes).agg(F.max("batch")).first()[0]
+        if last is None or last <= _merged_up_to(spark, start):
+            continue
+        latest = _latest_rows(spark, start, changes, row)
+        latest.select("code", "_ord", "_w.*").write.mode("overwrite").parquet(f"{start}-{last}")
+        spark.range(1).select(F.lit(last).alias("batch")).write.mode("append").parquet(f"{start}-merges")
 
 
 def current_products(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -186,6 +222,12 @@ def current_clusters(spark: SparkSession, out_dir: str, centroids: DataFrame) ->
     return product_clusters(ml_features(current_processed(spark, out_dir)), centroids)
 
 
+def _run_batches(stream: DataFrame, write, checkpoint: str) -> None:
+    """Hand every available micro-batch to ``write`` and stop."""
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query.start().awaitTermination()
+
+
 def run_hourly_counts(
     spark: SparkSession,
     source: str,
@@ -193,27 +235,110 @@ def run_hourly_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Count edits per event-time hour and action, with a one-hour watermark.
+    """Count on-time edits per event-time hour and action, with a one-hour watermark.
+
+    Files must arrive in the order of ``received_at``, and edits received at
+    the same moment together.  Spark moves its watermark between micro-batches
+    only; here it bounds the memory of repeated deliveries.  Whether an edit is
+    late is judged edit by edit: every batch stores the greatest ``edited_at``
+    so far, which the next one takes up.  The counts are therefore the same
+    for any batch size.  An hour that the watermark has passed is stored once
+    under ``final``.
+    """
+    feed = read_feed(spark, source, max_files_per_trigger).select("edit_id", "action", "edited_at", "received_at")
+    # Spark also drops what lies exactly on its watermark, which is not late yet.
+    distinct = feed.withWatermark("edited_at", "3601 seconds").dropDuplicatesWithinWatermark(["edit_id"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _earlier_high(spark, out_dir, batch_id)
+        batch = batch.persist()
+        try:
+            E.edit_counts_hourly(batch, earlier).write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+            highs = [x for x in (earlier, batch.agg(F.max(F.unix_micros("edited_at"))).first()[0]) if x is not None]
+        finally:
+            batch.unpersist()
+        if not highs:
+            return
+        end = F.unix_micros("window_start") + HOUR_MICROS
+        done = end <= max(highs) - E.LATENESS_MICROS
+        if earlier is not None:
+            done = done & (end > earlier - E.LATENESS_MICROS)
+        counts = spark.read.parquet(f"{out_dir}/counts").filter(F.col("batch") <= batch_id)
+        _add_up(counts.filter(done)).write.mode("overwrite").parquet(f"{out_dir}/final/batch={batch_id}")
+        # Written last: a batch that was cut short is counted again from the same mark.
+        spark.range(1).select(F.lit(max(highs)).cast("long").alias("high")).write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id}")
+
+    _run_batches(distinct, write_batch, checkpoint)
+
+
+def _earlier_high(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+    """The greatest ``edited_at`` of all batches before ``batch_id``."""
+    if not _exists(spark, f"{out_dir}/marks"):
+        return None
+    return spark.read.parquet(f"{out_dir}/marks").filter(F.col("batch") < batch_id).agg(F.max("high")).first()[0]
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "action").agg(F.sum("edit_count").alias("edit_count"))
 
-    Each micro-batch stores the counts it changed under ``out_dir``; Spark
-    forgets an hour once the watermark has passed it.  Spark advances the
-    watermark between micro-batches, so which edits count as late depends on
-    batch boundaries; ``edits.edit_counts_hourly`` gives the per-edit
-    definition for batch recomputation.
+
+def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All counts that ``run_hourly_counts`` stored, those of hours that are still open included."""
+    return _add_up(spark.read.parquet(f"{out_dir}/counts"))
+
+
+def _grade_states(rows: DataFrame) -> DataFrame:
+    """(code, edited, at, number, listed, grade) of ``product_versions``: what each state adds to the grade counts."""
+    parsed = with_document(rows, "text")
+    text = lambda key: F.try_variant_get("_doc", f"$.{key}", "string")
+    name = F.try_variant_get("_doc", "$.product_name", "variant")
+    listed = ~F.col("deleted") & (name.isNull() | ~F.is_variant_null(name))
+    return parsed.select("code", "order.*", listed.alias("listed"), resolve_grade(text("nutriscore_grade"), text("nutrition_grade_fr")).alias("grade"))
+
+
+def _replace_grades(key, frames, state):
+    """Give the counts that change when the latest of some states of one barcode replaces the one known before."""
+    known = state.get if state.exists else None
+    best = known
+    for rows in frames:
+        for row in rows[["edited", "at", "number", "listed", "grade"]].itertuples(index=False, name=None):
+            row = (*(int(x) for x in row[:3]), bool(row[3]), row[4] if isinstance(row[4], str) else None)
+            if best is None or row[:3] > best[:3]:
+                best = row
+    if best is not None and best != known:
+        state.update(best)
+        changes = [(r[4], n) for r, n in ((known, -1), (best, 1)) if r is not None and r[3]]
+        yield pd.DataFrame({"nutriscore": pd.Series([g for g, _ in changes], dtype=object), "added": pd.Series([n for _, n in changes], dtype="int64")})
+
+
+def run_grade_counts(spark: SparkSession, dump: DataFrame, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep the number of products of each grade current while the feed under ``source`` is read.
+
+    The stream's state holds the latest grade of each barcode.  An edit that
+    changes it takes one from the old grade's count and adds one to the new
+    one's, so a batch costs as much as it has edits.  The products of the
+    export come first, as states that every edit replaces.
     """
-    feed = read_feed(spark, source, max_files_per_trigger).select("edit_id", "action", "edited_at")
-    deduped = feed.withWatermark("edited_at", "1 hour").dropDuplicatesWithinWatermark(["edit_id"])
-    counts = deduped.groupBy(F.window("edited_at", "1 hour"), "action").agg(F.count("*").alias("edit_count"))
+    start = f"{out_dir}/start"
+    if not _exists(spark, start):
+        none = spark.createDataFrame([], EDIT_SCHEMA)
+        _grade_states(E.latest_versions(E.product_versions(dump, none))).write.mode("overwrite").parquet(start)
+    exported = spark.readStream.schema(spark.read.parquet(start).schema).parquet(start)
+    edited = _grade_states(E.edit_versions(read_feed(spark, source, max_files_per_trigger)))
+    changes = exported.unionByName(edited).groupBy("code").applyInPandasWithState(
+        _replace_grades, "nutriscore string, added long", "edited int, at long, number long, listed boolean, grade string", "append", "NoTimeout"
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"), "action", "edit_count")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        counts = batch.groupBy("nutriscore").agg(F.sum("added").alias("added"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/grades/batch={batch_id}")
 
-    stream = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    stream.trigger(availableNow=True).start().awaitTermination()
+    _run_batches(changes, write_batch, checkpoint)
 
 
-def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest counts that ``run_hourly_counts`` stored, hours still open included."""
-    # An hour's count only grows, so its greatest one is the latest.
-    return spark.read.parquet(out_dir).groupBy("window_start", "action").agg(F.max("edit_count").alias("edit_count"))
+def current_grades(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The grade distribution that ``run_grade_counts`` has kept; shares are of all products, ungraded ones included."""
+    counts = spark.read.parquet(f"{out_dir}/grades").groupBy("nutriscore").agg(F.sum("added").alias("product_count"))
+    # One row for each grade.
+    total = F.sum("product_count").over(Window.partitionBy())
+    return counts.withColumn("_all", total).filter("nutriscore IS NOT NULL AND product_count > 0").select("nutriscore", "product_count", pct_half_up("product_count", "_all").alias("percentage"))

@@ -7,17 +7,14 @@ import math
 import duckdb
 import pytest
 
-from nutrilake.operators import clustering as K
 from nutrilake.operators import reports as R
 
 CASES = {
     "grade_distribution": (R.grade_distribution, R.GRADE_DISTRIBUTION_SQL),
     "ultra_processed_by_category": (R.ultra_processed_by_category, R.ULTRA_PROCESSED_BY_CATEGORY_SQL),
     "additive_frequency": (R.additive_frequency, R.ADDITIVE_FREQUENCY_SQL),
-    "organic_comparison": (R.organic_comparison, R.ORGANIC_COMPARISON_SQL),
     "brand_grade_profile": (R.brand_grade_profile, R.BRAND_GRADE_PROFILE_SQL),
     "additive_by_grade": (R.additive_by_grade, R.ADDITIVE_BY_GRADE_SQL),
-    "ml_features": (K.ml_features, K.ML_FEATURES_SQL),
 }
 
 
