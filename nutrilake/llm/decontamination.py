@@ -121,14 +121,14 @@ class Phrases:
 def _parts(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
     """The benchmark in parts of bounded size, one at a time."""
     rows, size = [], 0
-    for row in benchmark.select("item_id", "text").filter("item_id is not null and text is not null").toLocalIterator():
+    for row in benchmark.select("item_id", "text").filter("text is not null").toLocalIterator():
         rows.append(tuple(row))
         size += len(row[1])
         if size >= PART_CHARACTERS:
-            yield pd.DataFrame(rows, columns=["item_id", "text"])
+            yield pd.DataFrame(rows, columns=["item_id", "text"], dtype=object)
             rows, size = [], 0
     if rows:
-        yield pd.DataFrame(rows, columns=["item_id", "text"])
+        yield pd.DataFrame(rows, columns=["item_id", "text"], dtype=object)
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
@@ -138,7 +138,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = PHRAS
     where they touch or overlap, and items the ids of the benchmark items whose
     phrases occur.  Words are runs of ASCII letters, digits and non-ASCII
     characters, in lower case for A-Z.  Null and empty texts have no words and
-    no hits; benchmark items without an id, a text or a word match nothing.
+    no hits; benchmark items without a text or a word match nothing, and those
+    without an id cover words but are not listed.
     Input columns called n_words, spans or items are replaced.
     """
     out = documents.drop("n_words", "spans", "items")
@@ -193,7 +194,8 @@ def _annotate(part: pa.RecordBatch, kept: list[str], phrases: Phrases) -> pa.Rec
     items = [set(x) for x in part.column("items").to_pylist()]
     if found:
         for t, item in np.unique(np.concatenate(found), axis=0):
-            items[t].add(phrases.items[item])
+            if phrases.items[item] is not None:
+                items[t].add(phrases.items[item])
     items = pa.array([sorted(x) for x in items], part.schema.field("items").type)
     return pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(words.counts, pa.int64()), lists, items], [*kept, "n_words", "spans", "items"])
 

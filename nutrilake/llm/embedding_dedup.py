@@ -87,8 +87,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, t
     """
     vectors = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = vectors.filter(F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
-    usable = usable.withColumn("dims", F.size("embedding"))
+    comparable = F.coalesce(F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    usable = vectors.filter(comparable).withColumn("dims", F.size("embedding"))
     key = ["label", "dims", "embedding"]
     distinct = usable.groupBy(*key).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     tiles = distinct.groupBy("label", "dims").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
@@ -103,7 +103,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, t
     members = usable.select("vec_id", *key).join(classes, key).select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")
     )
-    return vectors.select("vec_id").join(members, "vec_id", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    alone = vectors.filter(~comparable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
+    return members.unionByName(alone).withColumn("n_links", F.col("n_links").cast("long"))
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,18 +79,19 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """``documents`` with size, source_size, target and copies, the number of times the mix takes the document.
 
     Null texts count no words; null sources form one source.  The result
-    depends on doc_id, source and text alone, so reruns agree.  Columns of the
+    depends on doc_id, source and text alone, so reruns agree; rows that share
+    a doc_id or have none are drawn by their texts.  Columns of the
     same names in the input are replaced.
     """
     spark = documents.sparkSession
     checkpoint_base(spark)
     own = ["size", "source_size", "target", "copies"]
     sized = documents.drop(*own).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    key = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - 2 * BITS).cast("int")
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - 2 * BITS).cast("int")
     plan = copy_plan(sized.select("source", "size", key.alias("key")).checkpoint()).checkpoint()
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    copies = F.col("p.whole") + (key < F.col("p.below")).cast("long")
+    copies = F.least(F.col("p.whole") + (key < F.col("p.below")).cast("long"), F.lit(MOST_COPIES).cast("long"))
     return sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select("d.*", "p.source_size", "p.target", copies.alias("copies"))
 
 

@@ -11,6 +11,7 @@ terms that pile up in direct speech.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +28,15 @@ HELD_OUT_FOLD, FOLDS = 2, 4
 ACCEPTED = 0.3
 # Labelled rows that lexicon and model are learnt from, at most; chosen by a hash of doc_id.
 TRAINING_ROWS = 60_000
-MOST_TERMS = 5000
 # A term must be so much more frequent in abusive texts.
 LEAST_RATIO = 8.0
 WINDOW = 10
 REMEMBERED = 500_000
+MOST_STATES = 50_000
 WORD = r"[^\s.,;:!?()\"'|…«»“”„]+"
-QUOTED = re.compile(r"\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
+# Opening quotation marks and what closes them; a straight mark opens before a word and closes after one.
+QUOTES = {"“": "”", "«": "»", "„": "“", '"': '"'}
+QUOTE = re.compile("|".join(sorted({*QUOTES, *QUOTES.values()})))
 FEATURES = ["exact", "misspelt", "quoted", "closest_cluster", "share", "words"]
 
 
@@ -62,7 +65,10 @@ class Lexicon(dict):
             self.edits[node] = allowed_edits(term)
             for n in path:
                 self.most[n] = max(self.most[n], self.edits[node])
-        # A state is the least number of edits with which each trie node is reached.
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with the first state: the least number of edits with which each trie node is reached."""
         start = self._close({0: 0})
         self.states, self.numbers = [start], {frozenset(start.items()): 0}
         self.steps: list[dict[str, int]] = [{}]
@@ -95,6 +101,8 @@ class Lexicon(dict):
         return self.numbers[key]
 
     def __missing__(self, word: str) -> int:
+        if len(self.states) > MOST_STATES:
+            self._forget()
         state = 0
         for letter in word:
             known = self.steps[state]
@@ -107,6 +115,25 @@ class Lexicon(dict):
         return found
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """The quoted stretches of a text in order, however long; marks without a partner quote nothing."""
+    opened: dict[str, int] = {}
+    found = []
+    for mark in QUOTE.finditer(text):
+        at, sign = mark.start(), mark.group()
+        if sign in opened and not (sign == '"' and text[at + 1 : at + 2].isalnum()):
+            found.append((opened.pop(sign), at))
+        elif sign in QUOTES and not (sign == '"' and text[at - 1 : at].isalnum()):
+            opened[QUOTES[sign]] = at
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def abuse_features(text: str, lexicon: Lexicon) -> list[float]:
     """FEATURES of one text."""
     words = re.findall(WORD, text.lower())
@@ -114,11 +141,12 @@ def abuse_features(text: str, lexicon: Lexicon) -> list[float]:
     if not matches:
         return [0.0, 0.0, 0.0, 0.0, 0.0, np.log1p(len(words))]
     lower = text.lower()
-    quotes = [m.span() for m in QUOTED.finditer(lower)]
+    quotes = quotations(lower)
     at = [m.start() for m in re.finditer(WORD, lower)] if quotes else []
     weights, exact, misspelt, quoted = [], 0, 0, 0
     for i in matches:
-        if quotes and any(a < at[i] < b for a, b in quotes):
+        inside = bisect(quotes, (at[i], len(text))) if quotes else 0
+        if inside and at[i] < quotes[inside - 1][1]:
             quoted += 1
             weights.append(0.2)
         else:
@@ -143,7 +171,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     seen = texts.select("toxic", words.alias("words")).select("toxic", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("w"))
-    seen = seen.select("toxic", F.col("w.words").alias("word"), F.xxhash64("w.before").alias("before")).filter(F.length("word").between(3, 40)).distinct()
+    seen = seen.select("toxic", F.col("w.words").alias("word"), F.xxhash64("w.before").alias("before")).distinct()
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
     all_t, all_c, words_seen = (float(x or 0) for x in counts.agg(F.sum("t"), F.sum("c"), F.count("*")).first())
     if not all_t or not all_c:
@@ -154,7 +182,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
     evidence = 2 * (part(t, (t + c) * share) + part(c, (t + c) * (1 - share)))
     # Among n words, chance alone gives about one a log-likelihood ratio of 2 ln n.
     typical = (evidence >= 2 * np.log(words_seen)) & (t / all_t >= LEAST_RATIO * c / all_c)
-    return [r.word for r in counts.filter("t > 1").filter(typical).orderBy(evidence.desc(), "word").limit(MOST_TERMS).collect()]
+    return [r.word for r in counts.filter("t > 1").filter(typical).orderBy("word").collect()]
 
 
 def _features(rows: DataFrame, terms: list[str], column: T.StructField, make) -> DataFrame:

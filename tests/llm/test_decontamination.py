@@ -73,3 +73,10 @@ def test_near_matches_equal_a_scan_of_every_place(spark, texts):
     rows = D.near_matches(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
     want = {(d, i): n for d, t in enumerate(bodies) for i, n in near(t, items).items()}
     assert want and {(r.doc_id, r.item_id): r.n_found for r in rows} == want and len(rows) == len(want)
+
+
+def test_items_without_an_id_still_cover_words(spark):
+    documents = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three"), (5, "four")], "item_id long, text string")
+    row = D.benchmark_hits(documents, items).first()
+    assert row["items"] == [5] and [tuple(s) for s in row.spans] == [(1, 4)]

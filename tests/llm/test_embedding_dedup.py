@@ -41,3 +41,10 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 400)] + [(900, 800), (800, 850), (5, 5)]
     got = {x.id: x.component for x in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(401)} | {800: 800, 850: 800, 900: 800}
+
+
+def test_one_row_for_each_vector_when_ids_repeat(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, None, 1), (3, None, 1), (4, [1.0, float("nan")], None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, near_duplicate_vectors(vectors).collect()))
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3), (4, 0, 4)]

@@ -44,3 +44,12 @@ def test_sources_meet_their_targets(spark, texts):
 
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
+
+
+def test_rows_without_or_with_shared_ids_are_drawn_one_by_one(spark):
+    rows = [(None if i % 2 else 7, "a", f"w{i} x") for i in range(1000)] + [(i, "b", "y " * 10) for i in range(40)] + [(i, "c", "") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixing.mix_sources(documents).collect()
+    taken = sum(r["size"] * r.copies for r in got if r.source == "a")
+    target = next(r.target for r in got if r.source == "a")
+    assert len(got) == len(rows) and abs(taken - target) <= 2 and all(r.copies <= mixing.MOST_COPIES for r in got)

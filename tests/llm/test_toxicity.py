@@ -1,6 +1,7 @@
 import random
 
-from nutrilake.llm.toxicity import Lexicon, abuse_features, allowed_edits, fit_toxicity, held_out, score_toxicity
+from nutrilake.llm import toxicity
+from nutrilake.llm.toxicity import Lexicon, abuse_features, allowed_edits, fit_toxicity, held_out, quotations, score_toxicity
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -58,3 +59,22 @@ def test_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     terms, model = fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert terms == [] and [x.score for x in score_toxicity(documents, terms, model).collect()] == [0.5, 0.5]
+
+
+def test_quotations_of_any_length_weigh_as_such():
+    lexicon = Lexicon(["vile"])
+    long = "word " * 300 + "\n"
+    for a, b in ['""', "“”", "«»", "„“"]:
+        text = f"He said: {a}{long}vile {long}{b} and left."
+        assert abuse_features(text, lexicon)[:3] == [0, 0, 1]
+    # A mark without a partner, such as that for inches, quotes nothing.
+    assert abuse_features('A 5" vile thing, “vile', lexicon)[:3] == [2, 0, 0]
+    assert quotations('"a “b” c" d "e"') == [(0, 8), (12, 14)]
+
+
+def test_forgotten_states_do_not_change_matches(monkeypatch):
+    words = [w for t in ("horrible", "nasty", "awful") for w in (t, t[:-1], "x" + t, t[::-1], t * 2)]
+    want = [Lexicon(["horrible", "nasty"])[w] for w in words]
+    monkeypatch.setattr(toxicity, "MOST_STATES", 1)
+    lexicon = Lexicon(["horrible", "nasty"])
+    assert [lexicon[w] for w in words] == want
