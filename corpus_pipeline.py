@@ -7,6 +7,8 @@ executor or a failed stage never repeats the earlier ones.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +20,44 @@ from nutrilake.llm.quality import ACCEPTED, fit_quality, score_quality
 from nutrilake.session import work_dir
 
 
+# A document that loses more of its words than this to earlier documents is a copy with changes.
+MOST_REPEATED = 0.5
+
+
+def own_columns_kept(stage):
+    """A stage that gives further columns of its input back unchanged, whatever the stage calls its own."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang", "source", "n_chars")}
+        return stage(spark, docs.withColumnsRenamed(aside), sf_dir).withColumnsRenamed({v: k for k, v in aside.items()})
+
+    return run
+
+
+@own_columns_kept
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from all labels, accepts."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model).filter(F.col("score") >= ACCEPTED).select(docs.columns)
 
 
+@own_columns_kept
 def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat earlier ones; those that consisted of nothing else go."""
-    rest = drop_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without lines that repeat earlier ones.
+
+    Documents of which at least MOST_REPEATED is repeated go as a whole: they
+    are copies of others, and the lines that were changed would stay as fragments.
+    """
+    before = F.length(F.regexp_replace("text", r"\s+", ""))
+    rest = drop_repeated_lines(docs.withColumn("_size", before))
+    rest = rest.filter((F.col("n_removed") == 0) | (before > F.col("_size") * (1 - MOST_REPEATED)))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
     return rest.select(docs.columns)
 
 
+@own_columns_kept
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each class whose runs of five words overlap by 80 percent: the one with the smallest doc_id.
 
@@ -47,6 +73,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return single.unionByName(repeated).select(docs.columns)
 
 
+@own_columns_kept
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not consist of benchmark passages to a twentieth or more."""
     hits = contamination(benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
