@@ -16,6 +16,7 @@ from nutrilake.operators import approx as A
 from nutrilake.operators import clustering as K
 from nutrilake.operators import edits as X
 from nutrilake.operators import grade_model as G
+from nutrilake.operators import nutrition as N
 from nutrilake.operators import profiles as P
 from nutrilake.operators import reports as R
 from nutrilake.operators import sampling as S
@@ -204,6 +205,14 @@ def implausible_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.implausible_nutrients(_raw(spark, tables_dir))
 
 
+def nutrition_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_and_read_back(N.nutrition_cube(_processed(spark, tables_dir)), work_dir(spark, "nutrition_cube"))
+
+
+def repair_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_and_read_back(N.repair_nutrients(_raw(spark, tables_dir)), work_dir(spark, "repaired_nutrients"))
+
+
 def ingredient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ingredient_profile(_processed(spark, tables_dir))
 
