@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutrilake.llm.components import connected_components
-from nutrilake.llm.words import Words, by_row, mix, pack, slices, unpack, windows
+from nutrilake.llm.words import ROUND_BITS, Words, by_row, gather_ranges, mix, pack, rounds, slices, unpack, windows
 
 CELL_BITS = 22
 SEGMENT_BITS = 16
@@ -35,6 +35,8 @@ SEGMENT_BITS = 16
 GATHERED = 2_000_000
 LOOKUP = 250_000
 LEAST_LOOKUPS = 256
+# Tasks whose counts are added up at once.
+FAN_IN = 256
 # Sets that are compared at once; larger groups are compared tile by tile.
 TILE = 2048
 
@@ -91,33 +93,83 @@ def _count(split: Split):
             used = np.flatnonzero(own)
             none = [pa.nulls(1, t) for t in [*ids.schema.types, pa.int64(), pa.int64()]]
             planes = own[used].view(np.uint8).reshape(-1, 4).T.tobytes()
-            yield pa.RecordBatch.from_arrays([*none, pa.array([segment], pa.int32()), pa.array([pack(used)]), pa.array([planes])], [*ids.schema.names, "fp", "n", "segment", "cells", "counts"])
+            yield pa.RecordBatch.from_arrays([*none, pa.array([segment], pa.int32()), pa.array([pack(used.astype(np.uint32))]), pa.array([planes])], [*ids.schema.names, "fp", "n", "segment", "cells", "counts"])
 
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
+def _sums(table: pa.Table) -> np.ndarray:
     total = np.zeros(1 << SEGMENT_BITS, np.uint64)
     for cells, counts in zip(table["cells"].to_pylist(), table["counts"].to_pylist()):
         total[unpack(cells)] += np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return total
+
+
+def _add_some(table: pa.Table) -> pa.Table:
+    """The counts of some tasks as one row.  A count stops at its greatest value, which only coarsens the order."""
+    total = _sums(table)
+    used = np.flatnonzero(total)
+    planes = np.minimum(total[used], np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.table({"segment": table["segment"][:1], "cells": pa.array([pack(used.astype(np.uint32))]), "counts": pa.array([planes])})
+
+
+def _rarity(table: pa.Table) -> pa.Table:
+    total = _sums(table)
     rarity = np.log2(total + 1.0).astype(np.uint8)
     return pa.table({"segment": table["segment"][:1], "rarity": pa.array([rarity.tobytes()]), "total": pa.array([int(total.sum())], pa.int64())})
 
 
-def _lookups(split: Split, similarity: float, rarity: Broadcast, bits: int):
-    """The first neighbouring pairs of each set, dealt by hash: keys, sorted, and the fingerprints they belong to."""
+def _rarities(counts: DataFrame, tasks: int) -> DataFrame:
+    """(segment, rarity, total) from the counts of ``tasks`` tasks, added up in stages of FAN_IN or so."""
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        part = F.pmod(F.xxhash64("cells", "counts"), F.lit(tasks))
+        counts = counts.groupBy("segment", part.alias("part")).applyInArrow(_add_some, "segment int, cells binary, counts binary")
+    return counts.groupBy("segment").applyInArrow(_rarity, "segment int, rarity binary, total long")
+
+
+def _dealt(key: np.ndarray, owner: np.ndarray, bits: int, last: bool) -> pa.RecordBatch:
+    """A row for each lookup, the leading ``bits`` of its keys: keys, sorted, and the fingerprints they belong to.
+
+    The last round leaves out the leading bits and sends the 32 that follow.
+    """
+    order = np.argsort(key) if last and bits <= ROUND_BITS else np.lexsort((owner, key))
+    key, owner = key[order], owner[order]
+    # Copies of one set, of which a task may hold many, have the same keys.
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+    key, owner = key[new], owner[new]
+    lookup = key >> np.uint64(64 - bits)
+    start = np.flatnonzero(np.concatenate([[True], lookup[1:] != lookup[:-1]]))
+    end = np.append(start[1:], len(key))
+    sent = (key >> np.uint64(32 - bits)).astype(np.uint32) if last else key
+    return pa.RecordBatch.from_arrays(
+        [pa.array(lookup[start].astype(np.int64)), pa.array([pack(sent[a:b]) for a, b in zip(start, end)], pa.binary()), pa.array([owner[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
+        ["lookup", "keys", "owners"],
+    )
+
+
+def _deal_again(bits: int, last: bool):
+    """Split the ranges of the round before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners, gathered = [], [], 0
+        for batch in batches:
+            for k, o in zip(batch.column("keys"), batch.column("owners")):
+                keys.append(unpack(k.as_py(), np.uint64))
+                owners.append(np.frombuffer(o.as_py(), np.int64))
+                gathered += len(keys[-1])
+                if gathered >= GATHERED:
+                    yield _dealt(np.concatenate(keys), np.concatenate(owners), bits, last)
+                    keys, owners, gathered = [], [], 0
+        if gathered:
+            yield _dealt(np.concatenate(keys), np.concatenate(owners), bits, last)
+
+    return run
+
 
-    def dealt(keys: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key)
-        key, owner = key[order], owner[order]
-        cuts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-        used = np.flatnonzero(np.diff(cuts))
-        short = (key >> np.uint64(32 - bits)).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int64)), pa.array([pack(short[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()), pa.array([owner[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary())],
-            ["lookup", "keys", "owners"],
-        )
+def _lookups(split: Split, similarity: float, rarity: Broadcast, bits: int, last: bool):
+    """The first neighbouring pairs of each set, dealt by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, owners, gathered = [], [], 0
@@ -147,10 +199,10 @@ def _lookups(split: Split, similarity: float, rarity: Broadcast, bits: int):
                 owners.append(fp[row[keep]])
                 gathered += len(keys[-1])
                 if gathered >= GATHERED:
-                    yield from dealt(keys, owners)
+                    yield _dealt(np.concatenate(keys), np.concatenate(owners), bits, last)
                     keys, owners, gathered = [], [], 0
         if gathered:
-            yield from dealt(keys, owners)
+            yield _dealt(np.concatenate(keys), np.concatenate(owners), bits, last)
 
     return run
 
@@ -196,14 +248,19 @@ def group_sets(texts: DataFrame, split: Split, id_fields: list[T.StructField], s
     columns = [T.StructField("fp", T.LongType()), T.StructField("n", T.LongType()), T.StructField("segment", T.IntegerType()), T.StructField("cells", T.BinaryType()), T.StructField("counts", T.BinaryType())]
     counted = texts.mapInArrow(_count(split), T.StructType([*(T.StructField(f.name, f.dataType) for f in id_fields), *columns])).checkpoint()
     ids = counted.filter("segment is null").select(*names, "fp", "n")
-    segments = counted.filter("segment is not null").select("segment", "cells", "counts").groupBy("segment").applyInArrow(_add_up, "segment int, rarity binary, total long").collect()
+    segments = counted.filter("segment is not null").select("segment", "cells", "counts")
+    segments = _rarities(segments, counted.rdd.getNumPartitions()).collect()
     table = np.zeros((1 << (CELL_BITS - SEGMENT_BITS), 1 << SEGMENT_BITS), np.uint8)
     for s in segments:
         table[s.segment] = np.frombuffer(s.rarity, np.uint8)
     entries = 2 * (1 - similarity) * sum(s.total for s in segments)
     bits = max(LEAST_LOOKUPS, int(entries / LOOKUP)).bit_length() - 1
     rarity = context.broadcast(table.tobytes())
-    looked_up = texts.mapInArrow(_lookups(split, similarity, rarity, bits), "lookup long, keys binary, owners binary")
+    columns = "lookup long, keys binary, owners binary"
+    first, *later = rounds(bits)
+    looked_up = texts.mapInArrow(_lookups(split, similarity, rarity, first, not later), columns)
+    for step in later:
+        looked_up = gather_ranges(looked_up).mapInArrow(_deal_again(step, step == bits), columns)
     links = looked_up.groupBy("lookup").applyInArrow(_meet, "a long, b long")
     groups = connected_components(links).select(F.col("id").alias("fp"), F.col("component").alias("group")).checkpoint()
 

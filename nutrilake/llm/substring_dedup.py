@@ -19,11 +19,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nutrilake.llm.words import WHITE_SPACE, Words, slices, windows
+from nutrilake.llm.words import WHITE_SPACE, Words, gather_ranges, pack, rounds, slices, unpack, windows
 from nutrilake.session import checkpoint_base
 
 PASSAGE_WORDS = 35
@@ -54,24 +55,39 @@ def _dealt(probes: list[Probe], bits: int, short: bool) -> Iterator[pa.RecordBat
     keys, ask = keys[new], (ask & alone)[new]
     document_asks, place_asks = document[new][ask], place[new][ask]
     values = (keys >> np.uint64(32 - bits)).astype(np.uint32) if short else keys
-    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+    lookup = keys >> np.uint64(64 - bits)
+    cuts = np.flatnonzero(np.concatenate([[True], lookup[1:] != lookup[:-1], [True]]))
     asked = np.concatenate([[0], np.cumsum(ask)])
     rows = []
-    for b in np.flatnonzero(np.diff(cuts)):
-        s, t = slice(cuts[b], cuts[b + 1]), slice(asked[cuts[b]], asked[cuts[b + 1]])
-        rows.append((int(b), _planes(values[s]), np.packbits(ask[s]).tobytes(), document_asks[t].tobytes(), place_asks[t].astype(np.int32).tobytes()))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        s, t = slice(a, b), slice(asked[a], asked[b])
+        rows.append((int(lookup[a]), pack(values[s]), np.packbits(ask[s]).tobytes(), document_asks[t].tobytes(), place_asks[t].astype(np.int32).tobytes()))
     rows.append((-1, None, None, document[own].tobytes(), place[own].astype(np.int32).tobytes()))
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 4])], ["lookup", "keys", "ask", "documents", "places"])
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted keys as byte planes of their differences, which the shuffle compresses well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _deal_again(bits: int, short: bool):
+    """Split the ranges of the round before, and settle equal hashes that have met; answers pass."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes, gathered = [], 0
+        for batch in batches:
+            settled = pc.less(batch.column("lookup"), 0)
+            yield batch.filter(settled)
+            for row in batch.filter(pc.invert(settled)).to_pylist():
+                keys = unpack(row["keys"], np.uint64)
+                ask = np.unpackbits(np.frombuffer(row["ask"], np.uint8), count=len(keys)).view(bool)
+                document, place = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+                document[ask], place[ask] = np.frombuffer(row["documents"], np.int64), np.frombuffer(row["places"], np.int32)
+                probes.append(Probe(document, place, keys, ask))
+                gathered += len(keys)
+                if gathered >= GATHERED:
+                    yield from _dealt(probes, bits, short)
+                    probes, gathered = [], 0
+        if gathered:
+            yield from _dealt(probes, bits, short)
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    parts = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.cumsum(np.ascontiguousarray(parts.T).view(kind).ravel(), dtype=kind)
+    return run
 
 
 def _answer(kind: type):
@@ -83,7 +99,7 @@ def _answer(kind: type):
             document = b"".join(r["documents"] for r in rows)
             place = b"".join(r["places"] for r in rows)
             return pa.table({"document": np.frombuffer(document, np.int64), "place": np.frombuffer(place, np.int32)})
-        keys = [_values(r["keys"], kind) for r in rows]
+        keys = [unpack(r["keys"], kind) for r in rows]
         ask = np.concatenate([np.unpackbits(np.frombuffer(r["ask"], np.uint8), count=len(k)).view(bool) for r, k in zip(rows, keys)])
         keys = np.concatenate(keys)
         order = np.argsort(keys)
@@ -102,6 +118,8 @@ def _answer(kind: type):
 def _repeats(texts: DataFrame, probe: Callable[[pa.RecordBatch], Probe], bits: int, short: bool) -> DataFrame:
     """(document, places) for the places that ask in ``probe`` and whose hash occurs more than once in all of ``texts``."""
 
+    first, *later = rounds(bits)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes, gathered = [], 0
         for batch in batches:
@@ -109,12 +127,15 @@ def _repeats(texts: DataFrame, probe: Callable[[pa.RecordBatch], Probe], bits: i
                 probes.append(probe(part))
                 gathered += len(probes[-1].keys)
                 if gathered >= GATHERED:
-                    yield from _dealt(probes, bits, short)
+                    yield from _dealt(probes, first, short and not later)
                     probes, gathered = [], 0
         if gathered:
-            yield from _dealt(probes, bits, short)
+            yield from _dealt(probes, first, short and not later)
 
-    dealt = texts.mapInArrow(run, "lookup long, keys binary, ask binary, documents binary, places binary")
+    columns = "lookup long, keys binary, ask binary, documents binary, places binary"
+    dealt = texts.mapInArrow(run, columns)
+    for step in later:
+        dealt = gather_ranges(dealt).mapInArrow(_deal_again(step, short and step == bits), columns)
     # Answers of a task to itself need no company: they are spread by their content.
     spread = F.when(F.col("lookup") < 0, F.xxhash64("documents", "places")).otherwise(0)
     return dealt.groupBy("lookup", spread.alias("spread")).applyInArrow(_answer(np.uint32 if short else np.uint64), "document long, place int").groupBy("document").agg(F.collect_set("place").alias("places"))

@@ -13,8 +13,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 512 << 10
+ROUND_BITS = 12
+RANGE_TASKS = 16
 
 _ALL = np.arange(256)
 # Byte classes that separate words: white space only, or all but ASCII
@@ -118,11 +122,27 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted 32-bit keys as byte planes of their differences, which the shuffle compresses well."""
-    steps = np.diff(keys.astype(np.uint32), prepend=np.uint32(0))
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted unsigned keys as byte planes of their differences, which the shuffle compresses well."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
 
 
-def unpack(blob: bytes) -> np.ndarray:
-    planes = np.frombuffer(blob, np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+def unpack(blob: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
+def rounds(bits: int) -> list[int]:
+    """How many leading bits of a key each round of dealing goes by, up to ``bits``.
+
+    A task that deals its keys to all of 2**bits lookups at once would send each
+    of them next to nothing when there are millions.  Like a radix sort, a round
+    splits each range that the one before made into 2**ROUND_BITS, so that rows
+    hold hundreds of keys at any size of the input.
+    """
+    return [*range(ROUND_BITS, bits, ROUND_BITS), bits]
+
+
+def gather_ranges(dealt: DataFrame) -> DataFrame:
+    """Rows of the same ``lookup`` next to each other, for the next round; each range is spread over several tasks."""
+    own = F.when(F.col("lookup") >= 0, F.pmod(F.xxhash64("keys"), F.lit(RANGE_TASKS))).otherwise(F.xxhash64(*[c for c in dealt.columns if c != "lookup"]))
+    return dealt.repartition("lookup", own).sortWithinPartitions("lookup")

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from nutrilake.llm import set_groups
+from nutrilake.llm import set_groups, words as word_tools
 from nutrilake.llm.ngram_join import ngram_classes
 from tests.llm.conftest import ODD_TEXTS
 
@@ -12,9 +12,12 @@ def shingles(text, size=4):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("tile", [20, 2048])
-def test_classes_equal_all_pairs(spark, texts, monkeypatch, tile):
+# The first case compares groups tile by tile, deals lookups in three rounds and adds counts in three stages.
+@pytest.mark.parametrize("tile, round_bits, fan_in", [(20, 3, 2), (2048, 12, 256)])
+def test_classes_equal_all_pairs(spark, texts, monkeypatch, tile, round_bits, fan_in):
     monkeypatch.setattr(set_groups, "TILE", tile)
+    monkeypatch.setattr(set_groups, "FAN_IN", fan_in)
+    monkeypatch.setattr(word_tools, "ROUND_BITS", round_bits)
     bodies = texts(350, 150, seed=2) + texts(150, 12, seed=3) + ODD_TEXTS + ODD_TEXTS
     sets = [shingles(b) for b in bodies]
     root = list(range(len(sets)))

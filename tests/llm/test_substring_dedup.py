@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 
 from nutrilake.llm import substring_dedup as S
+from nutrilake.llm import words as word_tools
 from tests.llm.conftest import ODD_TEXTS
 
 
-@pytest.mark.parametrize("size", [7, 8, 35])
-def test_spans_equal_a_count_of_every_window(spark, texts, monkeypatch, size):
+@pytest.mark.parametrize("size, round_bits", [(7, 12), (8, 3), (35, 12)])
+def test_spans_equal_a_count_of_every_window(spark, texts, monkeypatch, size, round_bits):
+    monkeypatch.setattr(word_tools, "ROUND_BITS", round_bits)
     r = random.Random(size)
     passages = [p.split() for p in texts(12, 90, seed=8)]
     bodies = texts(120, 80, seed=9) + ODD_TEXTS
