@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,19 +58,19 @@ def nutrition_cube(processed: DataFrame) -> DataFrame:
     )
 
 
-def repair_nutrients(raw: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
+def repair_nutrients(raw: DataFrame, min_values: int = MIN_VALUES, keep: Sequence[str] = ()) -> DataFrame:
     """Each raw row's id and nutrients, with unknown and impossible values replaced by typical ones.
 
     The typical value is the median of the sound values in the row's last
     category that has at least ``min_values`` of them, else of all rows.
     ``replaced`` names the nutrients that were not sound.  Without any sound
-    value of a nutrient it stays null.
+    value of a nutrient it stays null.  The columns ``keep`` of ``raw`` are passed on.
     """
-    read = raw.select("id", "categories_hierarchy", parse_object(F.col("nutriments")).alias("_nutr"))
-    rows = read.select(F.monotonically_increasing_id().alias("_row"), "id", "categories_hierarchy", *nutrient_columns(F.col("_nutr"), fill=None))
+    read = raw.select("id", *keep, "categories_hierarchy", parse_object(F.col("nutriments")).alias("_nutr"))
+    rows = read.select(F.monotonically_increasing_id().alias("_row"), "id", *keep, "categories_hierarchy", *nutrient_columns(F.col("_nutr"), fill=None))
     sound = {n: F.when(F.col(n).between(0, NUTRIENT_LIMITS[n]), F.col(n)).alias(n) for n in NUTRIENTS}
     # Stored, so that a row keeps its number however often it is read.
-    rows = store_and_read_back(rows.select("_row", "id", "categories_hierarchy", *sound.values()), work_dir(raw.sparkSession, "repair_nutrients"))
+    rows = store_and_read_back(rows.select("_row", "id", *keep, "categories_hierarchy", *sound.values()), work_dir(raw.sparkSession, "repair_nutrients"))
 
     members = rows.select(F.explode(F.array_distinct("categories_hierarchy")).alias("category"), *NUTRIENTS).filter("category IS NOT NULL")
     # A median counts equal values first, so a common category costs one entry for each different value.
@@ -79,4 +81,4 @@ def repair_nutrients(raw: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
     overall = rows.agg(*[F.median(n).alias(n) for n in NUTRIENTS]).first()
     filled = [F.coalesce(n, f"_{n}", F.lit(overall[n]).cast("double")).alias(n) for n in NUTRIENTS]
     replaced = F.array_compact(F.array(*[F.when(F.col(n).isNull(), n) for n in NUTRIENTS])).alias("replaced")
-    return rows.join(found, "_row", "left").select("id", *filled, replaced)
+    return rows.join(found, "_row", "left").select("id", *keep, *filled, replaced)

@@ -196,6 +196,11 @@ def score_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, out["comparison"])
 
 
+def select_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = J.choose_clusters_job(spark, f"{tables_dir.rstrip('/')}/raw_products.parquet", work_dir(spark, "select_cluster_count"))
+    return read_stored(spark, out["comparison"])
+
+
 # Profiles.
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.describe_numbers(_processed(spark, tables_dir))
@@ -280,6 +285,10 @@ def nutrition_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_and_read_back(trends, work_dir(spark, "nutrition_trends"))
 
 
+def nutrition_trend_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.nutrition_trend_causes(_dump(spark, tables_dir), _edits(spark, tables_dir))
+
+
 # Approximate aggregates and sampling.
 def approx_additive_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_additive_frequency(_processed(spark, tables_dir))

@@ -16,6 +16,7 @@ from nutrilake.operators import clustering as K
 from nutrilake.operators import edits as X
 from nutrilake.operators import enrich as E
 from nutrilake.operators import ingest as I
+from nutrilake.operators import nutrition as N
 from nutrilake.operators import reports as R
 from nutrilake.operators import trends as T
 from nutrilake.sources.dump import read_dump, read_edits
@@ -171,6 +172,23 @@ def score_products_job(spark: SparkSession, processed_source: str, dump_path: st
     return out
 
 
+def choose_clusters_job(spark: SparkSession, raw_source: str, out_dir: str) -> dict[str, str]:
+    """Find how many clusters suit the catalogue; store the comparison, the best model and each product's cluster.
+
+    Nutrients are repaired first, so that impossible values form no clusters of their own.
+    """
+    out = {name: _target(out_dir, name) for name in ["features", "comparison", "model", "assignments"]}
+    write_stored(K.cluster_features(N.repair_nutrients(read_stored(spark, raw_source), keep=["additives_tags"])), out["features"])
+    features = read_stored(spark, out["features"])
+    comparison, model = K.compare_cluster_counts(features)
+    write_stored(comparison, out["comparison"])
+    if model is None:
+        return {k: v for k, v in out.items() if k in ("features", "comparison")}
+    model.write().overwrite().save(out["model"])
+    write_stored(model.transform(features).select("id", F.col("centroid_id").alias("cluster"), "distance"), out["assignments"])
+    return out
+
+
 def update_products_job(spark: SparkSession, dump_path: str, edits_path: str, out_dir: str) -> dict[str, str]:
     """Apply the change feed: store current products, quarantined edits and the balance of each day.
 

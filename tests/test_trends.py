@@ -80,6 +80,52 @@ def test_trends_list_months_without_edits(spark):
     assert T.nutrition_trends(dump, edits.limit(0)).count() == 0
 
 
+def test_causes_match_catalogues_at_both_ends_of_a_month(spark, tables_dir):
+    dump, edits = _inputs(spark, tables_dir)
+    got = {(r.month, r.measure): r for r in T.nutrition_trend_causes(dump, edits).collect()}
+    trends = {r.month: r for r in T.nutrition_trends(dump, edits).collect()}
+    assert len(got) == 10 * len(trends)
+    assert all(r.end_mean == pytest.approx(trends[m].avg_salt) for (m, name), r in got.items() if name == "salt_100g")
+    month = date(2026, 2, 1)
+
+    def catalogue(until):
+        then = apply_product_edits(dump, edits.filter(f"edited_at < '{until}'")).drop("version_at")
+        return {r.id: r for r in enrich_products(then).selectExpr("*", "double(size(additives_list)) AS additives_count").collect()}
+
+    start, end = catalogue("2026-02-01"), catalogue("2026-03-01")
+    kept = start.keys() & end.keys()
+    mean = lambda rows, ids, name: sum(rows[i][name] for i in ids) / len(ids)
+    for name in T.MEASURES:
+        r = got[month, name]
+        assert (r.kept_count, r.added_count, r.removed_count) == (len(kept), len(end) - len(kept), len(start) - len(kept))
+        assert r.changed_count == sum(start[i][name] != end[i][name] for i in kept)
+        assert [r.start_mean, r.end_mean] == pytest.approx([mean(start, start, name), mean(end, end, name)])
+        assert [r.reformulation_effect, r.added_effect, r.removed_effect] == pytest.approx(
+            [mean(end, kept, name) - mean(start, kept, name), r.end_mean - mean(end, kept, name), mean(start, kept, name) - r.start_mean], abs=1e-5
+        )
+
+
+def test_causes_of_months_without_common_products(spark):
+    # Made up: one product that comes in January, changes in March and goes in April.
+    rows = [
+        (1, "x", "create", "2026-01-05", '{"product_name":"tea","nutriments":{"salt_100g":1}}'),
+        (2, "x", "update", "2026-03-05", '{"product_name":"tea","nutriments":{"salt_100g":3}}'),
+        (3, "x", "delete", "2026-04-01", None),
+    ]
+    edits = spark.createDataFrame(rows, "edit_id bigint, code string, action string, at string, payload string").selectExpr(
+        "*", "CAST(at AS timestamp) AS edited_at", "'web' AS source", "CAST(NULL AS string) AS editor"
+    )
+    causes = T.nutrition_trend_causes(spark.createDataFrame([], "line_no bigint, line string"), edits)
+    got = [tuple(r)[2:] for r in causes.filter("measure = 'salt_100g'").orderBy("month").collect()]
+    assert got == [
+        (0, 1, 0, 0, None, 1.0, None, None, None),
+        (1, 0, 0, 0, 1.0, 1.0, 0.0, 0.0, 0.0),
+        (1, 0, 0, 1, 1.0, 3.0, 2.0, 0.0, 0.0),
+        (0, 0, 1, 0, 3.0, None, None, None, None),
+    ]
+    assert T.nutrition_trend_causes(spark.createDataFrame([], "line_no bigint, line string"), edits.limit(0)).count() == 0
+
+
 def test_stored_model_has_the_numbers_of_the_centroid_table(spark, tables_dir, tmp_path):
     out = jobs.score_products_job(spark, f"{tables_dir}/processed_products.parquet", f"{tables_dir}/food_dump.parquet", str(tmp_path))
     wide = spark.read.parquet(out["centroids"]).groupBy("centroid_id").pivot("feature").max("numerical_value")
