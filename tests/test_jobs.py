@@ -6,6 +6,7 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 
 from nutrilake.plans import cli, jobs
 from nutrilake.sources.tables import materialize, read_stored, write_stored
@@ -80,3 +81,15 @@ def test_materialized_query_replaces_the_earlier_one(spark, tmp_path):
         assert rows(materialize(frame, "materialize_test", f"{tmp_path}/query")) == rows(frame)
         assert rows(read_stored(spark, "materialize_test")) == rows(frame)
     spark.sql("DROP TABLE materialize_test")
+
+
+def test_choosing_clusters_stores_the_best_model_and_every_product(spark, tmp_path):
+    products = [(f"p{i}", None, '{"fat_100g": %d}' % (i % 3 * 40), None) for i in range(9)] + [("p0", ["food"], None, ["en:e100", None])]
+    raw = spark.createDataFrame(products, "id string, categories_hierarchy array<string>, nutriments string, additives_tags array<string>")
+    raw.write.parquet(f"{tmp_path}/raw")
+    for _ in range(2):
+        out = jobs.choose_clusters_job(spark, f"{tmp_path}/raw", f"{tmp_path}/clusters")
+        best = {r.cluster: r.product_count for r in spark.read.parquet(out["comparison"]).filter("chosen").collect()}
+        assigned = spark.read.parquet(out["assignments"]).groupBy("cluster").count().collect()
+        assert {r.cluster: r["count"] for r in assigned} == best and sum(best.values()) == 10
+        assert len(PipelineModel.load(out["model"]).stages) == 2
