@@ -25,6 +25,8 @@ TOKEN_WORDS = 5
 PERCENT = 80
 # Entries that the join holds at once.
 CHUNK = 2_000_000
+# Low bits of a line's name that hold its number within the text.
+NUMBER_BITS = 32
 
 
 def _chunks(weights: np.ndarray) -> Iterator[slice]:
@@ -105,32 +107,41 @@ def _earlier(percent: int):
 
 
 def split_lines(part: pa.RecordBatch, size: int = TOKEN_WORDS) -> Sets:
-    """The token sets of each line of each text."""
+    """The token sets of each line of each text.
+
+    A line is named by its number below the hash of its text, so that texts
+    which share a doc_id stay apart.
+    """
     lines = pc.split_pattern(part.column("text").fill_null(""), "\n")
     document = pc.list_parent_indices(lines)
-    number = pa.array(_within(pc.list_value_length(lines).to_numpy()), pa.int32())
+    version = part.column("version").to_numpy().astype(np.int64)[document.to_numpy()] << NUMBER_BITS
+    number = pa.array(version + _within(pc.list_value_length(lines).to_numpy()))
     ids = pa.RecordBatch.from_arrays([part.column("doc_id").take(document), number], ["doc_id", "line"])
     return run_sets(ids, Words(lines.flatten(), WHITE_SPACE, lower=True), size, True)
 
 
 def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of each document's lines that repeat an earlier line.
+    """(doc_id, version, lines): the numbers, from 0, of each document's lines that repeat an earlier line.
 
-    Lines are in the order of doc_id and then of their place.  A line goes if a
+    Lines are in the order of doc_id and then of their place.  Different texts
+    that share a doc_id are told apart by ``version``, the 32-bit ``hash`` of
+    the text, and are in its order; equal rows count as one.  A line goes if a
     line before it, itself removed or not, has a Jaccard similarity of at least
     ``percent`` over runs of five words, A-Z in lower case.  A line of fewer words
     goes if it has the same words as an earlier one.  Lines without words never
     match; neither do documents without doc_id.
     """
-    texts = documents.select("doc_id", "text").filter("doc_id is not null")
-    fields = [texts.schema["doc_id"], T.StructField("line", T.IntegerType())]
+    texts = documents.select("doc_id", "text", F.hash("text").alias("version")).filter("doc_id is not null")
+    fields = [texts.schema["doc_id"], T.StructField("line", T.LongType())]
     ids, dealt = group_sets(texts, split_lines, fields, percent / 100)
     ids = ids.filter("n > 0")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    near = dealt.groupBy("task").applyInArrow(_earlier(percent), f"fp long, doc_id {kind}, line int").select("fp", F.struct("doc_id", "line").alias("first"))
+    near = dealt.groupBy("task").applyInArrow(_earlier(percent), f"fp long, doc_id {kind}, line long").select("fp", F.struct("doc_id", "line").alias("first"))
     equal = ids.groupBy("fp").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     firsts = near.unionByName(equal).groupBy("fp").agg(F.min("first").alias("first"))
-    return ids.join(firsts, "fp").filter(F.struct("doc_id", "line") > F.col("first")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    later = ids.join(firsts, "fp").filter(F.struct("doc_id", "line") > F.col("first"))
+    number = F.col("line").bitwiseAND(F.lit((1 << NUMBER_BITS) - 1)).cast("int")
+    return later.groupBy("doc_id", F.shiftright("line", NUMBER_BITS).cast("int").alias("version")).agg(F.collect_set(number).alias("lines"))
 
 
 def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -139,14 +150,14 @@ def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFra
     Line breaks between the remaining lines stay.  A null text has one empty
     line and stays null.  Input columns of these two names are replaced.
     """
-    removed = repeated_lines(documents, percent).withColumnRenamed("lines", "_repeated")
+    removed = repeated_lines(documents, percent).withColumnsRenamed({"lines": "_repeated", "version": "_version"})
     body = F.coalesce("text", F.lit(""))
     n_lines = F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))) + 1
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("_repeated"))
     # The outer transform splits a text once for all its lines.
     rest = F.transform(F.array(F.split(body, "\n", -1)), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))[0]
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)
-    out = documents.drop("n_lines", "n_removed").join(removed, "doc_id", "left")
+    out = documents.drop("n_lines", "n_removed").withColumn("_version", F.hash("text")).join(removed, ["doc_id", "_version"], "left")
     counts = {"n_lines": n_lines, "n_removed": F.coalesce(F.size("_repeated"), F.lit(0))}
     return out.select(*(text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in counts), *(v.alias(k) for k, v in counts.items()))
 

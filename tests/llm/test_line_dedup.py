@@ -37,5 +37,11 @@ def test_lines_equal_a_scan_of_earlier_lines(spark, texts, monkeypatch, tile, ch
     assert all(x.n_removed == len((bodies[x.doc_id] or "").split("\n")) - len((x.text or "").split("\n")) for x in got if x.doc_id is not None and x.text)
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "first line here\nonly in one"), (2, "something else\nfirst line here"), (2, "only in two\nand this as well"), (3, "equal rows"), (3, "equal rows")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((x.doc_id, x.text, x.n_removed) for x in got.collect()) == [(1, rows[0][1], 0), (2, rows[2][1], 0), (2, "something else", 1), (3, "equal rows", 0), (3, "equal rows", 0)]
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
