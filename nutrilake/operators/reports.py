@@ -47,11 +47,16 @@ def _strip_spaces(col: str):
     return F.expr(f"trim(BOTH ' ' FROM {col})")
 
 
-def ultra_processed_by_category(processed: DataFrame) -> DataFrame:
-    """Ultra-processed count and share per category, skipping missing and placeholder ones."""
-    df = processed.filter(
+def in_known_category(processed: DataFrame) -> DataFrame:
+    """Rows whose categories are neither missing nor a placeholder."""
+    return processed.filter(
         F.col("categories").isNotNull() & ~_strip_spaces("categories").isin(PLACEHOLDER_CATEGORIES)
     )
+
+
+def ultra_processed_by_category(processed: DataFrame) -> DataFrame:
+    """Ultra-processed count and share per category, skipping missing and placeholder ones."""
+    df = in_known_category(processed)
     grouped = df.groupBy("categories").agg(
         F.count("*").alias("total_products"),
         F.count_if(F.col("is_ultra_processed")).alias("ultra_processed_count"),

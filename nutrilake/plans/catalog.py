@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators import enrich as E
 from nutrilake.operators import ingest as I
+from nutrilake.operators import alternatives as H
 from nutrilake.operators import approx as A
 from nutrilake.operators import clustering as K
 from nutrilake.operators import edits as X
@@ -218,6 +219,10 @@ def repair_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_and_read_back(N.repair_nutrients(_raw(spark, tables_dir)), work_dir(spark, "repaired_nutrients"))
 
 
+def healthier_alternatives(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return H.healthier_alternatives(_processed(spark, tables_dir), k)
+
+
 def ingredient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ingredient_profile(_processed(spark, tables_dir))
 
