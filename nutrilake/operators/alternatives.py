@@ -13,7 +13,7 @@ from nutrilake.session import work_dir
 from nutrilake.sources.tables import store_and_read_back
 
 # A cell holds at most 2**CELL_BITS products of one category.
-CELL_BITS = 8
+CELL_BITS = 7
 # Cells in which every product looks for candidates before distances rule out the rest.
 FIRST_CELLS = 3
 # Parts into which the products of a category are dealt when they look for further cells.
@@ -78,13 +78,14 @@ def healthier_alternatives(processed: DataFrame, k: int = 3) -> DataFrame:
 
     cells = store_and_read_back(products.groupBy("categories", "cell").agg(
         F.min("health_score").alias("least"), F.max("health_score").alias("most"),
-        *[F.min(n).alias(f"{n}_low") for n in NUTRIENTS], *[F.max(n).alias(f"{n}_high") for n in NUTRIENTS],
+        *[F.median(n).alias(f"{n}_middle") for n in NUTRIENTS], *[F.min(n).alias(f"{n}_low") for n in NUTRIENTS], *[F.max(n).alias(f"{n}_high") for n in NUTRIENTS],
         F.collect_list(F.struct("id", "product_name", "health_score", *NUTRIENTS)).alias("members"),
     ), f"{folder}/cells")
     boxes = cells.drop("members")
 
     own, other = boxes.alias("own"), boxes.alias("other")
-    gap = _distance(lambda n: F.greatest(F.lit(0.0), F.col(f"other.{n}_low") - F.col(f"own.{n}_high"), F.col(f"own.{n}_low") - F.col(f"other.{n}_high")))
+    # Middles, not boxes: one extreme product makes a cell's box reach far, but few candidates in it are near.
+    gap = _distance(lambda n: F.col(f"other.{n}_middle") - F.col(f"own.{n}_middle"))
     pairs = own.join(other, (F.col("own.categories") == F.col("other.categories")) & (F.col("other.most") > F.col("own.least")))
     # Cells of which every product is healthier come first.
     pairs = pairs.select("own.categories", "own.cell", F.col("other.cell").alias("target"), (F.col("other.least") <= F.col("own.most")).alias("mixed"), gap.alias("gap"))
