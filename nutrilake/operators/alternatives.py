@@ -14,7 +14,7 @@ from nutrilake.sources.tables import store_and_read_back
 
 # A cell holds at most 2**CELL_BITS products of one category.
 CELL_BITS = 7
-# Cells in which every product looks for candidates before distances rule out the rest.
+# Cells in which every product looks for candidates before it looks further.
 FIRST_CELLS = 3
 # Parts into which the products of a category are dealt when they look for further cells.
 SALTS = 16
@@ -59,8 +59,8 @@ def healthier_alternatives(processed: DataFrame, k: int = 3) -> DataFrame:
 
     The products of a category are cut into small cells of similar score and
     nutrients.  Each product first searches a few promising cells; the distance
-    of its k-th candidate there rules out most others.  No task holds a whole
-    category, and products are only compared with those of cells within reach.
+    of its k-th candidate there rules out the cells that lie farther away.  No
+    task holds a whole category.
     """
     spark = processed.sparkSession
     spread = processed.agg(*[F.stddev_samp(n).alias(n) for n in NUTRIENTS]).first()
