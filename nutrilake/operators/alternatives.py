@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,16 @@ from nutrilake.schemas import NUTRIENTS
 from nutrilake.session import work_dir
 from nutrilake.sources.tables import store_and_read_back
 
-# A cell holds at most 2**CELL_BITS products of one category.
-CELL_BITS = 7
-# Cells in which every product looks for candidates before it looks further.
-FIRST_CELLS = 3
-# Parts into which the products of a category are dealt when they look for further cells.
-SALTS = 16
-# Widths, in standard deviations, of the grids that keep similar products together.
-GRIDS = (2.0, 0.5, 0.125)
+# A cell, the part of the table that one task searches at a time, holds at most 2**CELL_BITS products.
+CELL_BITS = 15
+# Products of 2**ASKING_BITS neighbouring cells search another cell together.
+ASKING_BITS = 4
+# Products in a box, the smallest group that a search takes or leaves as a whole.
+BOX = 32
+# Boxes that a search looks into first; each further step takes twice as many.
+FIRST_BOXES = 8
+
+FOUND = "row long, candidate long, candidate_id long, distance double"
 
 
 def _distance(difference: Callable[[str], Column]) -> Column:
@@ -29,24 +33,92 @@ def _distance(difference: Callable[[str], Column]) -> Column:
     return F.sqrt(total)
 
 
-def _first_of_each_id(found: DataFrame, k: int) -> DataFrame:
-    """Reduce the array ``near`` to the best entries of its ``k`` nearest ids."""
-    ordered = found.withColumn("near", F.array_sort("near")).withColumn("_ids", F.transform("near", lambda x: x["id"]))
-    best = F.transform(F.slice(F.array_distinct("_ids"), 1, k), lambda i: F.get("near", F.array_position("_ids", i).cast("int") - 1))
-    return ordered.withColumn("near", best).drop("_ids")
-
-
-def _search(products: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """For each product and the cell ``target``: the nearest candidates in it that are not beyond ``reach``."""
-    members = cells.select("categories", F.col("cell").alias("target"), "members")
-    better = F.filter("members", lambda m: (m["health_score"] > F.col("health_score")) & (m["id"] != F.col("id")))
-    # In this order the first entry of an id is its nearest row, then the healthiest, then the first by name.
-    entry = lambda m: F.struct(
-        _distance(lambda n: F.col(n) - m[n]).alias("distance"), m["id"].alias("id"), (-m["health_score"]).alias("minus_score"), m["product_name"].alias("name")
-    )
-    found = products.join(members, ["categories", "target"]).withColumn("near", F.transform(better, entry))
-    found = found.withColumn("near", F.filter("near", lambda x: x["distance"] <= F.col("reach")))
-    return _first_of_each_id(found.select("row", "target", "near"), k)
+def _lengths(differences: Iterator[np.ndarray]) -> np.ndarray:
+    """``_distance`` on arrays: the same steps in the same order, so that equal distances stay equal."""
+    total = 0.0
+    for d in differences:
+        total = total + d * d
+    return np.sqrt(total)
+
+
+def _boxes(points: np.ndarray) -> list[np.ndarray]:
+    """Cut points (one column each) into groups of at most ``BOX`` neighbours, halving the widest nutrient each time."""
+    boxes, rest = [], [np.arange(points.shape[1])]
+    while rest:
+        part = rest.pop()
+        if len(part) <= BOX:
+            boxes.append(part)
+            continue
+        # Without the outermost values, which say little about where most products lie.
+        ranked = np.sort(points[:, part], axis=1)
+        cut = len(part) // 20
+        widest = np.argmax(ranked[:, -1 - cut] - ranked[:, cut])
+        halves = np.argpartition(points[widest, part], len(part) // 2)
+        rest += [part[halves[: len(part) // 2]], part[halves[len(part) // 2 :]]]
+    return boxes
+
+
+def _nearest(seekers: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each of ``seekers``: its ``k`` nearest healthier products among ``offered`` that are not beyond its ``reach``."""
+    seekers = seekers[seekers["health_score"] < offered["health_score"].max()]
+    if seekers.empty:
+        return pd.DataFrame({"row": [], "candidate": [], "candidate_id": [], "distance": []})
+    points, asked = (np.ascontiguousarray(rows[NUTRIENTS].to_numpy().T) for rows in (offered, seekers))
+    row, own_id, own_score, own_reach = (seekers[c].to_numpy() for c in ("row", "id_row", "health_score", "reach"))
+    # So many candidates hold k different ids for certain.
+    enough = (k - 1) * int(offered["id_row"].value_counts().max()) + 1
+    boxes = _boxes(points)
+    # Short boxes are filled up with their first product, which is left out again by its score.
+    members = np.stack([np.pad(b, (0, BOX - len(b)), constant_values=b[0]) for b in boxes])
+    filled = np.arange(BOX) >= np.array([len(b) for b in boxes])[:, None]
+    points, candidate, candidate_id = points[:, members], offered["row"].to_numpy()[members], offered["id_row"].to_numpy()[members]
+    score = np.where(filled, -np.inf, offered["health_score"].to_numpy()[members])
+    low, high, most = points.min(axis=2), points.max(axis=2), score.max(axis=1)
+    found = []
+    for group in _boxes(asked):
+        at, id_row, least, reach = asked[:, group], own_id[group], own_score[group], own_reach[group]
+        gap = _lengths(np.maximum(0.0, np.maximum(lo - a.max(), a.min() - hi)) for lo, hi, a in zip(low, high, at))
+        order = np.flatnonzero(most > least.min())
+        order = order[np.argsort(gap[order], kind="stable")]
+        best = np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0, int)
+        start, step = 0, FIRST_BOXES
+        while start < len(order) and gap[order[start]] <= reach.max():
+            near = order[start : start + step]
+            start, step = start + step, 2 * step
+            outside = _lengths(np.maximum(0.0, np.maximum(lo[near] - a[:, None], a[:, None] - hi[near])) for lo, hi, a in zip(low, high, at))
+            i, box = np.nonzero((outside <= reach[:, None]) & (most[near] > least[:, None]))
+            box = near[box]
+            distance = _lengths(a[i, None] - p[box] for a, p in zip(at, points))
+            pair, place = np.nonzero((distance <= reach[i, None]) & (score[box] > least[i, None]) & (candidate_id[box] != id_row[i, None]))
+            more = i[pair], distance[pair, place], candidate[box[pair], place], candidate_id[box[pair], place]
+            i, distance, *ids = (np.concatenate(x) for x in zip(best, more))
+            by_distance = np.lexsort((distance, i))
+            i, distance, *ids = (x[by_distance] for x in (i, distance, *ids))
+            last = np.arange(len(i)) - np.searchsorted(i, i) == enough - 1
+            reach[i[last]] = distance[last]
+            kept = distance <= reach[i]
+            best = tuple(x[kept] for x in (i, distance, *ids))
+        i, distance, *ids = best
+        found.append((row[group[i]], *ids, distance))
+    nearest = pd.DataFrame(dict(zip(["row", "candidate", "candidate_id", "distance"], (np.concatenate(x) for x in zip(*found)))))
+    nearest = nearest.sort_values(["row", "distance", "candidate"]).drop_duplicates(["row", "candidate_id"])
+    return nearest[nearest.groupby("row").cumcount() < k]
+
+
+def _in_order(products: DataFrame) -> DataFrame:
+    """Add ``row``, which ascends by id, then from the healthiest, then by name, and ``id_row``, the first ``row`` of the id."""
+    ordered = products.repartitionByRange("id").sortWithinPartitions("id", F.desc("health_score"), "product_name")
+    return ordered.withColumn("row", F.monotonically_increasing_id()).withColumn("id_row", F.min("row").over(Window.partitionBy("id")))
+
+
+def _in_cells(products: DataFrame) -> DataFrame:
+    """Add ``cell``: products of a category that lie on the same side of its medians, then of its quartiles, share cells."""
+    quarters = products.groupBy("categories").agg(*[F.percentile_approx(n, [0.5, 0.25, 0.75], 200).alias(f"{n}_cuts") for n in NUTRIENTS])
+    above = lambda place: [F.when(F.col(n) > F.col(f"{n}_cuts")[place], "1").otherwise("0") for n in NUTRIENTS]
+    placed = products.join(quarters, "categories").withColumn("_side", F.concat(*above(0), *above(1), *above(2)))
+    order = ["categories", "_side", "row"]
+    ranged = placed.select(*products.columns, "_side").repartitionByRange(*order).sortWithinPartitions(*order).drop("_side")
+    return ranged.withColumn("cell", F.shiftright(F.monotonically_increasing_id(), CELL_BITS))
 
 
 def healthier_alternatives(processed: DataFrame, k: int = 3) -> DataFrame:
@@ -57,55 +129,48 @@ def healthier_alternatives(processed: DataFrame, k: int = 3) -> DataFrame:
     whole table.  Repeated rows give repeated results; products without a
     healthier one in their category give none.
 
-    The products of a category are cut into small cells of similar score and
-    nutrients.  Each product first searches a few promising cells; the distance
-    of its k-th candidate there rules out the cells that lie farther away.  No
-    task holds a whole category.
+    The table is cut into cells of one or more categories, and large categories
+    into cells of similar nutrients.  Each product first searches its own cell;
+    the distance of its k-th candidate there rules out the cells that lie
+    farther away.  A search holds one cell and at most 2**ASKING_BITS cells that ask.
     """
     spark = processed.sparkSession
     spread = processed.agg(*[F.stddev_samp(n).alias(n) for n in NUTRIENTS]).first()
     scaled = [(F.col(n) / F.lit(spread[n]) if spread[n] else F.lit(0.0)).alias(n) for n in NUTRIENTS]
     usable = in_known_category(processed).filter("nutriscore is not null and id != ''").filter(" or ".join(f"{n} != 0" for n in NUTRIENTS))
     identity = ["categories", "id", "product_name", "health_score"]
-    products = usable.select(*identity, *scaled).groupBy(*identity, *NUTRIENTS).agg(F.count("*").cast("int").alias("times"))
-    grid = F.array(*[F.floor(F.col(n) / width) for width in GRIDS for n in NUTRIENTS])
-    order = ["categories", "health_score", "_grid", "id"]
-    ranged = products.withColumn("_grid", grid).repartitionByRange(*order).sortWithinPartitions(*order).drop("_grid")
-    numbered = ranged.withColumn("row", F.monotonically_increasing_id())
+    products = usable.select(*identity, *scaled).dropna(subset=["health_score", *NUTRIENTS])
+    products = products.groupBy(*identity, *NUTRIENTS).agg(F.count("*").cast("int").alias("times"))
     folder = work_dir(spark, "alternatives")
     # Stored, so that a product keeps its number and cell however often it is read.
-    products = store_and_read_back(numbered.withColumn("cell", F.shiftright("row", CELL_BITS)), f"{folder}/products")
-
-    cells = store_and_read_back(products.groupBy("categories", "cell").agg(
-        F.min("health_score").alias("least"), F.max("health_score").alias("most"),
-        *[F.median(n).alias(f"{n}_middle") for n in NUTRIENTS], *[F.min(n).alias(f"{n}_low") for n in NUTRIENTS], *[F.max(n).alias(f"{n}_high") for n in NUTRIENTS],
-        F.collect_list(F.struct("id", "product_name", "health_score", *NUTRIENTS)).alias("members"),
-    ), f"{folder}/cells")
-    boxes = cells.drop("members")
-
-    own, other = boxes.alias("own"), boxes.alias("other")
-    # Middles, not boxes: one extreme product makes a cell's box reach far, but few candidates in it are near.
-    gap = _distance(lambda n: F.col(f"other.{n}_middle") - F.col(f"own.{n}_middle"))
-    pairs = own.join(other, (F.col("own.categories") == F.col("other.categories")) & (F.col("other.most") > F.col("own.least")))
-    # Cells of which every product is healthier come first.
-    pairs = pairs.select("own.categories", "own.cell", F.col("other.cell").alias("target"), (F.col("other.least") <= F.col("own.most")).alias("mixed"), gap.alias("gap"))
-    place = F.row_number().over(Window.partitionBy("categories", "cell").orderBy("mixed", "gap", "target"))
-    first = pairs.withColumn("place", place).filter(F.col("place") <= FIRST_CELLS).select("categories", "cell", "target")
-    near = _search(products.withColumn("reach", F.lit(float("inf"))).join(first, ["categories", "cell"]), cells, k)
-    merged = lambda found: _first_of_each_id(found.groupBy("row").agg(F.flatten(F.collect_list("near")).alias("near"), F.collect_set("target").alias("seen")), k)
-    near = store_and_read_back(merged(near), f"{folder}/first")
-
-    reach = F.when(F.size("near") == k, F.get("near", F.lit(k - 1))["distance"]).otherwise(F.lit(float("inf")))
-    seekers = products.join(near.select("row", "seen", reach.alias("reach")), "row").withColumn("salt", F.pmod("row", F.lit(SALTS)))
-    salted = boxes.withColumnRenamed("cell", "target").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).withColumn("salt", F.col("salt").cast("long"))
-    outside = _distance(lambda n: F.greatest(F.lit(0.0), F.col(f"{n}_low") - F.col(n), F.col(n) - F.col(f"{n}_high")))
-    further = seekers.join(salted, ["categories", "salt"]).filter((F.col("most") > F.col("health_score")) & (outside <= F.col("reach")) & ~F.array_contains("seen", F.col("target")))
-    further = _search(further.select(*products.columns, "reach", "target"), cells, k)
-    found = merged(further.unionByName(near.select("row", F.lit(None).cast("long").alias("target"), "near")))
+    products = store_and_read_back(_in_cells(_in_order(products)), f"{folder}/products")
+    points = products.select("categories", "cell", "row", "id_row", "health_score", *NUTRIENTS)
 
-    listed = products.select("row", "id", "product_name", "health_score", "times").join(found.select("row", F.posexplode("near").alias("place", "best")), "row")
+    def search_cell(cell: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_nearest(rows, rows, k) for _, rows in cell.assign(reach=np.inf).groupby("categories")])
+
+    near = store_and_read_back(points.groupBy("cell").applyInPandas(search_cell, FOUND), f"{folder}/near")
+
+    # Only categories of several cells are searched further, so few cells are left.
+    cells = points.groupBy("categories", F.col("cell").alias("target")).agg(
+        F.max("health_score").alias("most"), *[F.min(n).alias(f"{n}_low") for n in NUTRIENTS], *[F.max(n).alias(f"{n}_high") for n in NUTRIENTS]
+    )
+    several = cells.groupBy("categories").agg(F.count("*").alias("n")).filter("n > 1").select("categories")
+    cells = store_and_read_back(cells.join(several, "categories"), f"{folder}/cells")
+    reach = near.groupBy("row").agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+    seekers = points.join(F.broadcast(cells.select("categories").distinct()), "categories").join(reach, "row", "left").fillna(float("inf"), "reach")
+    outside = _distance(lambda n: F.greatest(F.lit(0.0), F.col(f"{n}_low") - F.col(n), F.col(n) - F.col(f"{n}_high")))
+    further = seekers.join(F.broadcast(cells), "categories").filter((F.col("target") != F.col("cell")) & (F.col("most") > F.col("health_score")) & (outside <= F.col("reach")))
+    further = further.select(*points.columns, "reach", "target", F.shiftright("cell", ASKING_BITS).alias("group"))
+    further = store_and_read_back(further, f"{folder}/further")
+    pairs = further.select("categories", F.col("group").alias("asking"), "target").distinct()
+    offered = points.withColumnRenamed("cell", "target").join(pairs, ["categories", "target"])
+    beyond = further.groupBy("categories", "group", "target").cogroup(offered.groupBy("categories", "asking", "target")).applyInPandas(lambda seekers, offered: _nearest(seekers, offered, k), FOUND)
+
+    best = near.unionByName(beyond).groupBy("row", "candidate_id").agg(F.min(F.struct("distance", "candidate")).alias("best"))
+    ranked = best.select("row", "best.*", F.row_number().over(Window.partitionBy("row").orderBy("best")).alias("rank")).filter(F.col("rank") <= k)
+    named = products.select(F.col("row").alias("candidate"), F.col("id").alias("alternative_id"), F.col("product_name").alias("alternative_name"), F.col("health_score").alias("alternative_health_score"))
+    listed = products.select("row", "id", "product_name", "health_score", "times").join(ranked, "row").join(named, "candidate")
     return listed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select(
-        "id", "product_name", "health_score", (F.col("place") + 1).alias("rank"),
-        F.col("best.id").alias("alternative_id"), F.col("best.name").alias("alternative_name"),
-        (-F.col("best.minus_score")).alias("alternative_health_score"), "best.distance",
+        "id", "product_name", "health_score", "rank", "alternative_id", "alternative_name", "alternative_health_score", "distance"
     )

@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 from statistics import stdev
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from nutrilake.operators import alternatives
@@ -43,3 +45,31 @@ def test_alternatives_equal_comparing_all_products(spark, tables_dir, monkeypatc
     got = sorted((*r[:7], round(r.distance, 9)) for r in alternatives.healthier_alternatives(processed, k).collect())
     assert len(want) > 100 and [g[:7] for g in got] == [w[:7] for w in want]
     assert all(abs(g[7] - w[7]) < 1e-8 for g, w in zip(got, want))
+
+
+def test_comparisons_grow_slower_than_the_pairs(monkeypatch):
+    lengths, sizes = alternatives._lengths, []
+
+    def counted(differences):
+        out = lengths(differences)
+        sizes.append(out.size)
+        return out
+
+    monkeypatch.setattr(alternatives, "_lengths", counted)
+    per_product = {}
+    for n in (2_000, 16_000):
+        # Made-up products; some share an id, and every fifth value is unknown, that is 0.
+        random = np.random.default_rng(n)
+        values = random.lognormal(size=(n, len(NUTRIENTS))).round(2) * (random.random((n, len(NUTRIENTS))) > 0.2)
+        rows = pd.DataFrame(values, columns=NUTRIENTS).assign(row=range(n), health_score=random.integers(0, 51, n) / 10, reach=np.inf)
+        rows["id_row"] = rows["row"] - rows["row"] % 10 % 2
+        sizes.clear()
+        found = alternatives._nearest(rows, rows, 3)
+        per_product[n] = sum(sizes) / n
+        for i in random.integers(0, n, 50):
+            healthier = rows[(rows["health_score"] > rows["health_score"][i]) & (rows["id_row"] != rows["id_row"][i])]
+            distance = lengths(values[i, d] - healthier[c].to_numpy() for d, c in enumerate(NUTRIENTS))
+            want = healthier.assign(distance=distance).sort_values(["distance", "row"]).drop_duplicates("id_row")[:3]
+            assert found[found["row"] == i][["candidate", "distance"]].to_numpy().tolist() == want[["row", "distance"]].to_numpy().tolist()
+    # Eight times the products make eight times as many pairs for each of them.
+    assert per_product[16_000] < 4 * per_product[2_000] and per_product[16_000] < 16_000 / 3, per_product
