@@ -12,7 +12,6 @@ The current table is the start table compacted with those changes.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from nutrilake.operators.clustering import ml_features, product_clusters
 from nutrilake.operators.edits import effective_edits, parse_payloads, start_rows
 from nutrilake.operators.enrich import enrich_products
 from nutrilake.schemas import EDIT_SCHEMA, PROCESSED_FIELDS, RAW_FIELDS
+from nutrilake.sources.tables import store_and_read_back
 
 HOUR_MICROS = 3_600_000_000
 
@@ -296,49 +296,39 @@ def _grade_states(rows: DataFrame) -> DataFrame:
     return parsed.select("code", "order.*", listed.alias("listed"), resolve_grade(text("nutriscore_grade"), text("nutrition_grade_fr")).alias("grade"))
 
 
-def _replace_grades(key, frames, state):
-    """Give the counts that change when the latest of some states of one barcode replaces the one known before."""
-    known = state.get if state.exists else None
-    best = known
-    for rows in frames:
-        for row in rows[["edited", "at", "number", "listed", "grade"]].itertuples(index=False, name=None):
-            row = (*(int(x) for x in row[:3]), bool(row[3]), row[4] if isinstance(row[4], str) else None)
-            if best is None or row[:3] > best[:3]:
-                best = row
-    if best is not None and best != known:
-        state.update(best)
-        changes = [(r[4], n) for r, n in ((known, -1), (best, 1)) if r is not None and r[3]]
-        yield pd.DataFrame({"nutriscore": pd.Series([g for g, _ in changes], dtype=object), "added": pd.Series([n for _, n in changes], dtype="int64")})
+def _grade_counts(states: DataFrame) -> DataFrame:
+    return states.filter("listed").groupBy(F.col("grade").alias("nutriscore")).agg(F.count("*").alias("product_count"))
 
 
 def run_grade_counts(spark: SparkSession, dump: DataFrame, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep the number of products of each grade current while the feed under ``source`` is read.
 
-    The stream's state holds the latest grade of each barcode.  An edit that
-    changes it takes one from the old grade's count and adds one to the new
-    one's, so a batch costs as much as it has edits.  The products of the
-    export come first, as states that every edit replaces.
+    A table of one short row for each barcode holds its latest state, at first
+    that of the export, which every edit replaces.  Each batch brings the table
+    up to date and stores the new counts.  Two tables take turns, so a batch
+    that was cut short starts again from what the one before it left.
     """
     start = f"{out_dir}/start"
     if not _exists(spark, start):
         none = spark.createDataFrame([], EDIT_SCHEMA)
         _grade_states(E.latest_versions(E.product_versions(dump, none))).write.mode("overwrite").parquet(start)
-    exported = spark.readStream.schema(spark.read.parquet(start).schema).parquet(start)
+    if not _exists(spark, f"{out_dir}/grades"):
+        _grade_counts(spark.read.parquet(start)).write.mode("overwrite").parquet(f"{out_dir}/grades/batch=-1")
     edited = _grade_states(E.edit_versions(read_feed(spark, source, max_files_per_trigger)))
-    changes = exported.unionByName(edited).groupBy("code").applyInPandasWithState(
-        _replace_grades, "nutriscore string, added long", "edited int, at long, number long, listed boolean, grade string", "append", "NoTimeout"
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("nutriscore").agg(F.sum("added").alias("added"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/grades/batch={batch_id}")
+        known = batch.sparkSession.read.parquet(f"{out_dir}/latest-{(batch_id - 1) % 2}" if batch_id else start)
+        latest = known.unionByName(batch).groupBy("code").agg(F.max_by(F.struct(*known.columns[1:]), F.struct("edited", "at", "number")).alias("_last"))
+        latest = store_and_read_back(latest.select("code", "_last.*"), f"{out_dir}/latest-{batch_id % 2}")
+        _grade_counts(latest).write.mode("overwrite").parquet(f"{out_dir}/grades/batch={batch_id}")
 
-    _run_batches(changes, write_batch, checkpoint)
+    _run_batches(edited, write_batch, checkpoint)
 
 
 def current_grades(spark: SparkSession, out_dir: str) -> DataFrame:
     """The grade distribution that ``run_grade_counts`` has kept; shares are of all products, ungraded ones included."""
-    counts = spark.read.parquet(f"{out_dir}/grades").groupBy("nutriscore").agg(F.sum("added").alias("product_count"))
+    stored = spark.read.parquet(f"{out_dir}/grades")
+    counts = stored.filter(F.col("batch") == stored.agg(F.max("batch")).first()[0])
     # One row for each grade.
     total = F.sum("product_count").over(Window.partitionBy())
-    return counts.withColumn("_all", total).filter("nutriscore IS NOT NULL AND product_count > 0").select("nutriscore", "product_count", pct_half_up("product_count", "_all").alias("percentage"))
+    return counts.withColumn("_all", total).filter("nutriscore IS NOT NULL").select("nutriscore", "product_count", pct_half_up("product_count", "_all").alias("percentage"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -48,6 +49,28 @@ def test_grades_equal_batch(spark, tables_dir):
     assert _rows(streams.current_grade_distribution(spark, tables_dir)) == _rows(want)
 
 
+def test_grades_after_a_batch_cut_short(spark, data_root, monkeypatch):
+    dump, feed = read_dump(spark, f"{data_root}/sf0.001/food_dump.parquet"), read_edits(spark, f"{data_root}/sf0.001/product_edits.parquet")
+    base, count = tempfile.mkdtemp(prefix="grades-test-"), S._grade_counts
+    run = lambda: S.run_grade_counts(spark, dump, f"{base}/feed", f"{base}/out", f"{base}/checkpoint")
+
+    def cut_short(states):
+        raise RuntimeError("stopped for the test")
+
+    for part in range(3):
+        feed.filter(f"edit_id % 3 = {part}").write.mode("append").parquet(f"{base}/feed")
+        if part:
+            monkeypatch.setattr(S, "_grade_counts", cut_short)
+            with pytest.raises(Exception, match="stopped for the test"):
+                run()
+            monkeypatch.setattr(S, "_grade_counts", count)
+        run()
+    want = R.grade_distribution(enrich_products(X.apply_product_edits(dump, feed).drop("version_at")))
+    assert _rows(S.current_grades(spark, f"{base}/out")) == _rows(want)
+    # The checkpoint holds the progress only, not a state to look up for each barcode.
+    assert os.path.isdir(f"{base}/checkpoint/offsets") and not os.path.exists(f"{base}/checkpoint/state")
+
+
 @pytest.mark.parametrize("name", ["stream_product_edits", "stream_enrich_products"])
 def test_merged_tables_equal_batch(spark, data_root, name):
     tables = f"{data_root}/sf0.001"
